@@ -1,0 +1,50 @@
+"""Write warehouse tables, replacing earlier contents, and report row counts."""
+
+from __future__ import annotations
+
+import logging
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+log = logging.getLogger("paystar")
+
+
+def table_path(root: str, layer: str, name: str) -> str:
+    return os.path.join(root, layer, name)
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Replace the table at ``path`` with ``df`` (Parquet, overwrite).
+
+    A re-run gives the same table; nothing is appended.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def write_and_count(spark: SparkSession, df: DataFrame, path: str,
+                    partition_by: list[str] | None = None) -> int:
+    """Write a table and return its row count, read back from the written files.
+
+    Counting the written Parquet reads only footers, so the count costs no
+    second evaluation of the plan.
+    """
+    write_table(df, path, partition_by)
+    rows = spark.read.parquet(path).count()
+    log.info("wrote %s rows to %s", rows, path)
+    return rows
+
+
+def row_counts(spark: SparkSession, counts: list[tuple[str, str, int]]) -> DataFrame:
+    """Small audit table of (layer, table, rows) gathered while writing."""
+    schema = T.StructType([
+        T.StructField("layer", T.StringType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("rows", T.LongType()),
+    ])
+    return spark.createDataFrame(counts, schema).orderBy(F.col("layer"), F.col("table_name"))
