@@ -38,6 +38,10 @@ def clean_zip(c: Column) -> Column:
     return F.coalesce(F.split_part(c, F.lit("."), F.lit(1)), F.lit("N/A"))
 
 
+CLEAN_COLUMNS = ["id", "date", "client_id", "card_id", "amount", "use_chip", "merchant_id",
+                 "merchant_city", "merchant_state", "zip", "mcc", "errors"]
+
+
 def transaction_columns(date_format: str | None = None) -> list[Column]:
     """Typed, standardised transaction columns, in table order."""
     return [

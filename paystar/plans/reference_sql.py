@@ -406,3 +406,12 @@ SELECT merchant_state, merchant_city, count(*) AS total_transactions,
        {AVG_SALE} AS avg_transaction_amount, {REFUNDS} AS refund_count
 FROM fact JOIN dim_merchant USING (merchant_key)
 WHERE merchant_state <> 'N/A' GROUP BY ALL ORDER BY net_revenue DESC""")
+
+#: Queries with a reference statement here, by name.
+ORACLE_NAMES = [
+    "clean_transactions", "clean_users", "clean_cards", "clean_mcc",
+    "dim_date", "dim_customer", "dim_card", "dim_merchant", "dim_mcc",
+    "finance_monthly", "finance_by_state", "finance_by_category", "customer_ltv",
+    "customer_channel", "customer_cards", "customer_spend_stats", "merchant_performance",
+    "industry_growth", "merchant_errors", "revenue_by_geography",
+]
