@@ -100,23 +100,21 @@ def calendar(lo: Column, hi: Column, source: DataFrame) -> DataFrame:
             .select(F.posexplode(F.sequence("lo", "hi")).alias("pos", "full_date")))
 
 
-def global_rank(df: DataFrame, value: str, name: str, descending: bool = False,
+def value_ranks(df: DataFrame, value: str, name: str, descending: bool = False,
                 buckets: int = 64) -> DataFrame:
-    """SQL ``rank()`` of ``value`` over the whole table, ties sharing the smallest rank.
+    """SQL ``rank()`` per distinct ``value`` of ``df``: a (``value``, ``name``) table.
 
     ``rank(v) = 1 + rows whose value sorts before v``. Rows are first counted per
     distinct value (partial aggregation, so a value held by a third of the rows
-    is one row), the running totals over the distinct values are built from
-    monotone value buckets as in ``dense_key``, and the ranks are joined back.
-    NULL values rank last.
+    is one row), and the running totals over the distinct values are built from
+    monotone value buckets as in ``dense_key``. NULL values rank last.
     """
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     x = F.col(value).cast("double")
     if descending:
         x = -x
-    stats = counts.agg(F.min(x).alias("lo"), F.max(x).alias("hi"))
-    lo = stats.select("lo").scalar()
-    span = stats.select("hi").scalar() - lo
+    bounds = counts.agg(F.struct(F.min(x).alias("lo"), F.max(x).alias("hi")).alias("b")).scalar()
+    lo, span = bounds["lo"], bounds["hi"] - bounds["lo"]
     width = F.when(span > 0, span / F.lit(float(buckets))).otherwise(F.lit(1.0))
     bucket = F.when(x.isNull(), F.lit(buckets)).otherwise(
         F.least(F.lit(buckets - 1), F.floor((x - lo) / width).cast("int")))
@@ -131,9 +129,14 @@ def global_rank(df: DataFrame, value: str, name: str, descending: bool = False,
     )
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     before = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = (tagged.join(F.broadcast(offsets), "_bucket")
-             .select(F.col(value).alias("_v"),
-                     (F.lit(1) + F.col("_offset") + F.coalesce(F.sum("_n").over(before), F.lit(0)))
-                     .alias(name)))
-    return (df.join(ranks, df[value].eqNullSafe(ranks["_v"]))
-            .drop("_v"))
+    return (tagged.join(F.broadcast(offsets), "_bucket")
+            .select(F.col(value),
+                    (F.lit(1) + F.col("_offset") + F.coalesce(F.sum("_n").over(before), F.lit(0)))
+                    .alias(name)))
+
+
+def global_rank(df: DataFrame, value: str, name: str, descending: bool = False,
+                buckets: int = 64) -> DataFrame:
+    """``df`` with the SQL ``rank()`` of ``value`` over the whole table (see ``value_ranks``)."""
+    ranks = value_ranks(df, value, name, descending, buckets).withColumnRenamed(value, "_v")
+    return df.join(ranks, df[value].eqNullSafe(ranks["_v"])).drop("_v")

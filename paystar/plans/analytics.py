@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystar.functions import measures as M
-from paystar.operators.tables import global_rank
+from paystar.operators.tables import value_ranks
 from paystar.plans import marts
+from paystar.session import checkpoint_dir
 
 
 def _finance():
@@ -143,10 +144,17 @@ def customer_rfm(fact: DataFrame, d_customer: DataFrame, d_date: DataFrame) -> D
         M.gross().alias("monetary"))
     ref_date = rows.agg(F.max("full_date")).scalar()
     per = per.withColumn("recency_days", F.datediff(ref_date, F.col("_last")).cast("int"))
+    # One row per customer, written once to the shared checkpoint folder: the three
+    # rankings then read it instead of re-planning the warehouse below it.
+    checkpoint_dir(per.sparkSession)
+    per = per.checkpoint()
     n = per.agg(F.count(F.lit(1))).scalar()
-    ranked = global_rank(per, "recency_days", "_r")
-    ranked = global_rank(ranked, "frequency", "_f", descending=True)
-    ranked = global_rank(ranked, "monetary", "_m", descending=True)
+    # Each score ranks the distinct values once and joins back by value, so the
+    # per-customer plan is referenced a fixed number of times.
+    r = value_ranks(per, "recency_days", "_r")
+    f = value_ranks(per, "frequency", "_f", descending=True)
+    m = value_ranks(per, "monetary", "_m", descending=True)
+    ranked = per.join(r, "recency_days").join(f, "frequency").join(m, "monetary")
     return ranked.select(
         "customer_id", "recency_days", "frequency", "monetary",
         _quintile("_r", n).alias("r_score"), _quintile("_f", n).alias("f_score"),
