@@ -111,8 +111,17 @@ def alias_pairs(vocabulary: dict[str, list[str]]) -> list[tuple[str, str]]:
     return sorted(pairs.items())
 
 
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def lookup_map(vocabulary: dict[str, list[str]]) -> Column:
+    """The vocabulary as one map literal (alias -> canonical value)."""
+    body = ", ".join(itertools.chain.from_iterable(
+        (_sql_text(a), _sql_text(v)) for a, v in alias_pairs(vocabulary)))
+    return F.expr(f"map({body})")
+
+
 def canonicalize(c: Column, vocabulary: dict[str, list[str]]) -> Column:
     """Map listed aliases to their canonical value; other values pass through."""
-    lookup = F.create_map(*itertools.chain.from_iterable(
-        (F.lit(a), F.lit(v)) for a, v in alias_pairs(vocabulary)))
-    return F.coalesce(F.try_element_at(lookup, c), c)
+    return F.coalesce(F.try_element_at(lookup_map(vocabulary), c), c)
