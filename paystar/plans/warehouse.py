@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paystar.plans import clean, marts, star
 from paystar.session import shuffle_partitions
-from paystar.sources.extracts import read_extract
+from paystar.sources.extracts import read_extract, spread_small_scan
 from paystar.sources.schemas import ENTITIES
 
 
@@ -43,8 +43,10 @@ class Warehouse:
 
     # raw layer
     def raw(self, entity: str) -> DataFrame:
-        return self._table(f"raw_{entity}",
-                           lambda: read_extract(self.spark, self.source_dir, entity, self.fmt))
+        def scan():
+            df = read_extract(self.spark, self.source_dir, entity, self.fmt)
+            return spread_small_scan(df) if entity == "transactions" else df
+        return self._table(f"raw_{entity}", scan)
 
     # clean layer
     @property
@@ -165,9 +167,15 @@ class Warehouse:
         stage = Warehouse(spark, self.source_dir, self.as_of, self.fmt, written)
         for entity in ENTITIES:
             written[entity] = put("clean", entity, getattr(stage, entity))
+        from paystar.plans.analytics import masked_card_dimension
+        from paystar.plans.quality import split_quarantine
+
+        put("quality", "quarantine", split_quarantine(written["raw_transactions"])[1])
         stage = Warehouse(spark, self.source_dir, self.as_of, self.fmt, written)
         for name in self.DIMENSIONS:
             written[name] = put("curated", name, getattr(stage, name))
+        # Analysts read cards from here: no full card number, no security code.
+        put("analyst", "dim_card", masked_card_dimension(written["dim_card"]))
         stage = Warehouse(spark, self.source_dir, self.as_of, self.fmt, written)
         written["fact_transactions"] = put("curated", "fact_transactions", stage.fact_transactions)
         written["fact"] = written["fact_transactions"].drop("transaction_key")

@@ -24,8 +24,26 @@ from paystar.sources.schemas import ENTITIES
 AsOf = dt.date | str | None
 
 
+_PLANS: dict[tuple, Warehouse] = {}
+
+
 def _w(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> Warehouse:
-    return Warehouse(spark, source_dir, as_of=as_of)
+    """The lazy warehouse over ``source_dir`` for this session, built once.
+
+    Only plans are kept (no data is cached); like a catalog table, the file
+    listing is taken when the plan is first built. Call ``refresh`` after the
+    extract files change.
+    """
+    key = (spark.sparkContext.applicationId, id(spark), source_dir, str(as_of))
+    if key not in _PLANS:
+        _PLANS[key] = Warehouse(spark, source_dir, as_of=as_of)
+    return _PLANS[key]
+
+
+def refresh(source_dir: str | None = None) -> None:
+    """Forget cached plans (of one source folder, or all), so files are listed again."""
+    for key in [k for k in _PLANS if source_dir is None or k[2] == source_dir]:
+        del _PLANS[key]
 
 
 def _raws(w: Warehouse) -> dict[str, DataFrame]:
