@@ -95,10 +95,12 @@ def stream_risk_alerts(spark: SparkSession, landing_glob: str, cards: DataFrame,
     """One alert per landed row on a dark-web card or carrying an error.
 
     The card flags are a static table joined to the stream (one row per card
-    id, so the join never multiplies rows); alerts are appended exactly once.
+    id, so the join never multiplies rows); it grows with the card base, so
+    the optimizer chooses broadcast or shuffle from its measured size. Alerts
+    are appended exactly once.
     """
     rows = _clean(landing_stream(spark, landing_glob, files_per_batch), keep_loaded_at=True)
-    flagged = rows.join(F.broadcast(dark_web_cards(cards)), "card_id", "left")
+    flagged = rows.join(dark_web_cards(cards), "card_id", "left")
     dark = F.coalesce(F.col("_dark"), F.lit(False))
     reason = (F.when(dark, F.lit("Dark Web Card"))
               .when(F.col("errors") != "N/A", F.lit("Transaction Error")))
