@@ -37,11 +37,10 @@ def segment_features(fact: DataFrame, d_customer: DataFrame, d_date: DataFrame)
                    (F.coalesce(F.col("online_pct").cast("double"), F.lit(0.0)) / 100.0).alias("f3"),
                    F.when(spend + refunded == 0, F.lit(0.0))
                    .otherwise(refunded / (spend + refunded)).alias("f4")))
-    stats = raw.agg(*[x for f in FEATURES for x in (F.avg(f).alias(f"{f}_mu"),
-                                                     F.stddev_pop(f).alias(f"{f}_sd"))])
+    stats = raw.agg(F.struct(*[x for f in FEATURES for x in (
+        F.avg(f).alias(f"{f}_mu"), F.stddev_pop(f).alias(f"{f}_sd"))]).alias("s")).scalar()
     scaled = raw.select("customer_id", *[
-        F.when(stats.select(f"{f}_sd").scalar() > 0,
-               (F.col(f) - stats.select(f"{f}_mu").scalar()) / stats.select(f"{f}_sd").scalar())
+        F.when(stats[f"{f}_sd"] > 0, (F.col(f) - stats[f"{f}_mu"]) / stats[f"{f}_sd"])
         .otherwise(F.lit(0.0)).alias(f) for f in FEATURES])
     return scaled
 
@@ -62,49 +61,51 @@ def _nearest(centres: list[list[float]]) -> F.Column:
 def kmeans_segments(features: DataFrame, k: int = 5, max_iterations: int = 200) -> DataFrame:
     """Lloyd's k-means to a fixed point: no customer changes segment.
 
-    Centres start at ``k`` distinct feature points spread over the f1 order and
-    live on the driver (``k`` x 4 numbers); assignments are column expressions
-    and the new centres one grouped average per round. An emptied segment is
-    re-seeded with the point farthest from its centre. The feature table is
-    checkpointed once so every round reads it directly.
+    Centres live on the driver (``k`` x 4 numbers) and assignments are column
+    expressions over the feature table, which is checkpointed once. Each round
+    is a single grouped aggregate: the mean of every segment under the current
+    centres, and how many customers those centres moved away from the previous
+    round's segment. When none moved, the current centres already are the means
+    of their own segments. An emptied segment is re-seeded with the point
+    farthest from its centre. The start is ``k`` distinct points chosen by a
+    hash of their features: reproducible, and found by a distributed top-k.
     """
     checkpoint_dir(features.sparkSession)
     pts = features.checkpoint()
-    # k distinct points chosen by a hash of their features: a reproducible random
-    # start, found by a distributed top-k rather than a global sort.
     seeds = (pts.select(*FEATURES).distinct()
              .orderBy(F.xxhash64(*FEATURES), *FEATURES).limit(k).collect())
     if len(seeds) < k:
         raise ValueError(f"{len(seeds)} distinct customers cannot form {k} segments")
     centres = [[float(r[f]) for f in FEATURES] for r in seeds]
-    assigned = pts.withColumn("segment", _nearest(centres))
+    previous = None
     for _ in range(max_iterations):
-        means = {r["segment"]: [r[f] for f in FEATURES]
-                 for r in assigned.groupBy("segment").agg(*[F.avg(f).alias(f) for f in FEATURES])
-                 .collect()}
+        current = _nearest(centres)
+        moved = (F.lit(1) if previous is None
+                 else F.when(current != previous, F.lit(1)).otherwise(F.lit(0)))
+        rows = (pts.groupBy(current.alias("segment"))
+                .agg(*[F.avg(f).alias(f) for f in FEATURES], F.sum(moved).alias("moved"))
+                .collect())
+        if previous is not None and len(rows) == k and sum(r["moved"] for r in rows) == 0:
+            break
+        means = {r["segment"]: [float(r[f]) for f in FEATURES] for r in rows}
         new = []
         for i in range(k):
             if i in means:
-                new.append([float(x) for x in means[i]])
+                new.append(means[i])
             else:
-                far = (assigned.withColumn("_d", _distance(centres[i]))
-                       .orderBy(F.col("_d").desc(), "customer_id").first())
+                far = pts.orderBy(_distance(centres[i]).desc(), "customer_id").first()
                 new.append([float(far[f]) for f in FEATURES])
-        reassigned = assigned.withColumn("_next", _nearest(new)).checkpoint()
-        changed = reassigned.where(F.col("_next") != F.col("segment")).limit(1).count()
-        centres = new
-        assigned = reassigned.drop("segment").withColumnRenamed("_next", "segment")
-        if changed == 0 and len(means) == k:
-            break
+        previous, centres = current, new
+    segment = _nearest(centres)
     dist = F.lit(None).cast("double")
     for i, c in enumerate(centres):
-        dist = F.when(F.col("segment") == i, _distance(c)).otherwise(dist)
-    return assigned.select("customer_id", *FEATURES, F.col("segment").cast("int"),
-                           dist.alias("distance"))
+        dist = F.when(segment == i, _distance(c)).otherwise(dist)
+    return pts.select("customer_id", *FEATURES, segment.cast("int").alias("segment"),
+                      dist.alias("distance"))
 
 
-def error_propensity_model(transactions: DataFrame, d_mcc: DataFrame | None = None,
-                           holdout: float = 0.2, seed: int = 7) -> DataFrame:
+def error_propensity_model(transactions: DataFrame, holdout: float = 0.2,
+                           seed: int = 7) -> DataFrame:
     """Logistic model of P(error) from channel, category, amount and location.
 
     Trained with Spark ML on a deterministic (id-hashed) split, and reported as
