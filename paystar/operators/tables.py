@@ -29,16 +29,36 @@ def _order_key(c: str) -> Column:
     return F.col(c).asc_nulls_last()
 
 
+def range_bucket(df: DataFrame, x: Column, buckets: int) -> Column:
+    """Bucket 0..``buckets``-1 of ``x`` by equal-depth cut points; NULL is ``buckets``.
+
+    The cut points are approximate quantiles of ``x`` over ``df`` from one
+    distributed sketch, held in a scalar subquery (``buckets`` - 1 numbers,
+    computed once per execution). The bucket is the count of cut points below
+    ``x``, so it never decreases as ``x`` grows and equal values share a bucket.
+    A few dozen cut points are sorted per row, which suits dimension-sized inputs.
+    """
+    if buckets <= 1:
+        return F.when(x.isNull(), F.lit(buckets)).otherwise(F.lit(0))
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.agg(F.percentile_approx(x, probs, 10 * buckets).alias("c")).scalar()
+    # x's first position in the sorted cuts-plus-x is one past the cuts below it.
+    below = F.coalesce(F.array_position(F.sort_array(F.concat(cuts, F.array(x))), x) - 1,
+                       F.lit(0))
+    return F.when(x.isNull(), F.lit(buckets)).otherwise(below)
+
+
 def dense_key(df: DataFrame, order_by: list[str], name: str, buckets: int = 64,
               bucket_by: Column | None = None) -> DataFrame:
     """Add a dense 1..N key in ``order_by`` order (ascending, NULLs last).
 
     The rows are cut into ``buckets`` ranges of the first (numeric or date) order
-    column, so bucket order follows key order. Bucket sizes are counted, running
-    offsets are taken over that small table (at most ``buckets + 1`` rows, hence
-    broadcast), and a ``row_number`` inside each bucket completes the key. The
-    plan is deterministic, needs no materialisation and never funnels the table
-    through one task.
+    column, so bucket order follows key order; the cut points are approximate
+    quantiles, so skewed or sparse ids still fill the buckets evenly. Bucket
+    sizes are counted, running offsets are taken over that small table (at most
+    ``buckets + 1`` rows, hence broadcast), and a ``row_number`` inside each
+    bucket completes the key. The plan is deterministic, needs no
+    materialisation and never funnels the table through one task.
 
     With ``bucket_by`` (for example a hash) the buckets need not follow the
     order; the key is then unique and dense but only ordered within a bucket.
@@ -48,12 +68,7 @@ def dense_key(df: DataFrame, order_by: list[str], name: str, buckets: int = 64,
         x = F.col(first)
         if dict(df.dtypes)[first] == "date":
             x = F.unix_date(x)
-        x = x.cast("double")
-        stats = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi"))
-        lo = stats.select("lo").scalar()
-        width = (stats.select("hi").scalar() - lo + F.lit(1.0)) / F.lit(float(buckets))
-        bucket = F.when(x.isNull(), F.lit(buckets)).otherwise(
-            F.least(F.lit(buckets - 1), F.floor((x - lo) / width).cast("int")))
+        bucket = range_bucket(df, x.cast("double"), buckets)
     else:
         bucket = bucket_by
     tagged = df.withColumn("_bucket", bucket.cast("int"))
@@ -113,11 +128,7 @@ def value_ranks(df: DataFrame, value: str, name: str, descending: bool = False,
     x = F.col(value).cast("double")
     if descending:
         x = -x
-    bounds = counts.agg(F.struct(F.min(x).alias("lo"), F.max(x).alias("hi")).alias("b")).scalar()
-    lo, span = bounds["lo"], bounds["hi"] - bounds["lo"]
-    width = F.when(span > 0, span / F.lit(float(buckets))).otherwise(F.lit(1.0))
-    bucket = F.when(x.isNull(), F.lit(buckets)).otherwise(
-        F.least(F.lit(buckets - 1), F.floor((x - lo) / width).cast("int")))
+    bucket = range_bucket(counts, x, buckets)
     tagged = counts.withColumn("_bucket", bucket.cast("int"))
     sizes = tagged.groupBy("_bucket").agg(F.sum("_n").alias("_size"))
     offsets = sizes.select(

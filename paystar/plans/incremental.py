@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from paystar.operators.tables import dense_key
 from paystar.plans import clean, star
 from paystar.plans.warehouse import Warehouse
+from paystar.session import shuffle_partitions
 from paystar.sources.sinks import write_and_count
 
 
@@ -76,7 +77,7 @@ def new_merchants(d_merchant: DataFrame, transactions: DataFrame) -> DataFrame:
 
 
 def incremental_fact_load(spark: SparkSession, warehouse_dir: str, new_raw: DataFrame,
-                          buckets: int = 64) -> DataFrame:
+                          buckets: int | None = None) -> DataFrame:
     """Append newly loaded transactions to a warehouse built by ``Warehouse.build``.
 
     Writes the new calendar days, new merchants and new fact rows in append
@@ -98,7 +99,8 @@ def incremental_fact_load(spark: SparkSession, warehouse_dir: str, new_raw: Data
     d_merchant = spark.read.parquet(os.path.join(warehouse_dir, "curated", "dim_merchant"))
     rows = star.fact_rows(txns, d_date, w.dim_customer, w.dim_card, d_merchant, w.dim_mcc)
     start = w.fact_transactions.agg(F.coalesce(F.max("transaction_key"), F.lit(0))).scalar()
-    bucket = F.pmod(F.xxhash64("transaction_id", "card_key"), F.lit(buckets))
+    buckets = buckets or shuffle_partitions(spark)
+    bucket = F.pmod(F.xxhash64(*rows.columns), F.lit(buckets))
     keyed = dense_key(rows, list(rows.columns), "_k", buckets=buckets, bucket_by=bucket)
     fact = keyed.select((F.col("_k") + start).cast("bigint").alias("transaction_key"),
                         *star.FACT_COLUMNS[1:])

@@ -134,10 +134,11 @@ FACT_COLUMNS = ["transaction_key", "transaction_id", "date_key", "customer_key",
 def with_transaction_key(fact: DataFrame, buckets: int) -> DataFrame:
     """Add a unique, dense 1..N ``transaction_key`` (in no business order).
 
-    Rows are spread over hash buckets of the transaction id, so no bucket is hot;
-    offsets come from the bucket sizes.
+    Rows are spread over hash buckets of the whole row, so a transaction id,
+    customer or merchant that holds many rows is spread too; offsets come from
+    the bucket sizes.
     """
     order = [c for c in fact.columns]
-    bucket = F.pmod(F.xxhash64("transaction_id", "card_key"), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64(*order), F.lit(buckets))
     keyed = dense_key(fact, order, "transaction_key", buckets=buckets, bucket_by=bucket)
     return keyed.select(F.col("transaction_key").cast("bigint"), *[c for c in FACT_COLUMNS[1:]])
