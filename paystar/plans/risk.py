@@ -49,30 +49,40 @@ def refund_to_sale_match(transactions: DataFrame) -> DataFrame:
     """Each refund with the latest earlier-or-same-day sale of the same amount,
     card and merchant (ties: the largest id); unmatched refunds keep NULLs.
 
-    Sales and refunds are merged into one stream per (card, merchant, amount)
-    and the last sale seen so far is carried forward, an as-of join without
-    pairing every refund with every sale.
+    The match depends only on the refund's (card, merchant, amount, day), so
+    sales are first reduced to their largest id per such key and day (combined
+    map-side) and refunds to their distinct key-days. An as-of window carries
+    the last sale forward over at most two rows per key and calendar day, never
+    pairing every refund with every sale, and the refunds join back by key-day.
     """
     t = transactions
+    keys = ["card_id", "merchant_id", "_amt"]
     refunds = t.where(F.col("amount") < 0)
-    keyed = refunds.where(F.col("card_id").isNotNull() & F.col("merchant_id").isNotNull()
-                          & F.col("date").isNotNull())
+    keyed = (refunds.where(F.col("card_id").isNotNull() & F.col("merchant_id").isNotNull()
+                           & F.col("date").isNotNull())
+             .withColumn("_amt", -F.col("amount")))
     unkeyed = refunds.where(F.col("card_id").isNull() | F.col("merchant_id").isNull()
                             | F.col("date").isNull())
     sales = t.where((F.col("amount") > 0) & F.col("card_id").isNotNull()
                     & F.col("merchant_id").isNotNull() & F.col("date").isNotNull())
-    stream = (sales.select("card_id", "merchant_id", F.col("amount").alias("_amt"), "date", "id",
-                           F.lit(0).alias("_kind"))
-              .unionByName(keyed.select("card_id", "merchant_id", (-F.col("amount")).alias("_amt"),
-                                        "date", "id", F.lit(1).alias("_kind"))))
-    w = (Window.partitionBy("card_id", "merchant_id", "_amt")
-         .orderBy("date", "_kind", "id").rowsBetween(Window.unboundedPreceding, 0))
+    sale_days = (sales.groupBy("card_id", "merchant_id", F.col("amount").alias("_amt"), "date")
+                 .agg(F.max("id").alias("_id"))
+                 .withColumn("_kind", F.lit(0)))
+    refund_days = (keyed.select(*keys, "date").distinct()
+                   .withColumn("_id", F.lit(None).cast("bigint"))
+                   .withColumn("_kind", F.lit(1)))
+    w = (Window.partitionBy(*keys)
+         .orderBy("date", "_kind").rowsBetween(Window.unboundedPreceding, 0))
     last_sale = F.last(F.when(F.col("_kind") == 0, F.struct(F.col("date").alias("d"),
-                                                            F.col("id").alias("i"))),
+                                                            F.col("_id").alias("i"))),
                        ignorenulls=True).over(w)
-    matched = (stream.withColumn("_sale", last_sale).where(F.col("_kind") == 1)
+    as_of = (sale_days.unionByName(refund_days)
+             .withColumn("_sale", last_sale).where(F.col("_kind") == 1)
+             .select(*keys, "date", "_sale"))
+    matched = (keyed.join(as_of, [*keys, "date"], "left")
                .select(F.col("id").alias("refund_id"), F.col("date").alias("refund_date"),
-                       "card_id", "merchant_id", (-F.col("_amt")).cast("decimal(18,2)").alias("refund_amount"),
+                       "card_id", "merchant_id",
+                       F.col("amount").cast("decimal(18,2)").alias("refund_amount"),
                        F.col("_sale.i").alias("sale_id"), F.col("_sale.d").alias("sale_date")))
     lonely = unkeyed.select(F.col("id").alias("refund_id"), F.col("date").alias("refund_date"),
                             "card_id", "merchant_id", F.col("amount").alias("refund_amount"),

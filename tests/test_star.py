@@ -196,3 +196,26 @@ def test_range_buckets_balance_outlier_ids(spark):
     assert sorted(r.k for r in keyed) == list(range(1, len(ids) + 1))
     expect = sorted(ids, key=lambda v: (v is None, v or 0))
     assert [r.id for r in sorted(keyed, key=lambda r: r.k)] == expect
+
+
+def test_refund_takes_latest_sale_up_to_its_day(spark, tmp_dir):
+    from paystar.plans.risk import refund_to_sale_match
+
+    sale = dict(amount="$20.00")
+    refund = dict(amount="$-20.00")
+    rows = [txn("1", date="2020-01-01 09:00:00", **sale),
+            txn("4", date="2020-01-03 18:00:00", **sale),
+            txn("5", date="2020-01-03 08:00:00", **sale),
+            txn("9", date="2020-01-06 08:00:00", **sale),
+            txn("6", date="2020-01-02 10:00:00", **refund),
+            txn("7", date="2020-01-03 07:00:00", **refund),
+            txn("10", date="2020-01-05 10:00:00", amount="$-25.00"),
+            txn("11", date="2020-01-05 10:00:00", merchant=None, **refund)]
+    # Many refunds of one card, merchant, amount and day: a hot key.
+    rows += [txn(str(i), date="2020-01-05 12:00:00", **refund) for i in range(20, 60)]
+    w = build(spark, tmp_dir, rows)
+    got = {r.refund_id: (r.sale_id, r.days_to_refund)
+           for r in refund_to_sale_match(w.transactions).collect()}
+    expect = {6: (1, 1), 7: (5, 0), 10: (None, None), 11: (None, None)}
+    expect.update({i: (5, 2) for i in range(20, 60)})
+    assert got == expect
