@@ -113,15 +113,20 @@ def error_type_counts(transactions: DataFrame) -> DataFrame:
             .orderBy(F.col("transactions").desc(), "error_type", "use_chip"))
 
 
-def shared_card_rings(transactions: DataFrame, max_iterations: int = 100) -> DataFrame:
+def shared_card_rings(transactions: DataFrame, max_iterations: int | None = None) -> DataFrame:
     """Customers linked through cards used by more than one customer, as rings.
 
     Connected components by minimum-label propagation over the customer-card
     graph: each round a card takes the smallest label of its customers and each
     customer the smallest label of its cards, until no label changes. Only
     cards with two or more customers are edges, and each round's labels are
-    checkpointed to the shared checkpoint folder, so lineage stays short.
+    checkpointed to the shared checkpoint folder, so lineage stays short. The
+    rounds needed grow with the longest chain of shared cards; with
+    ``max_iterations`` set, an unfinished propagation raises rather than
+    returning partial rings.
     """
+    import itertools
+
     spark = transactions.sparkSession
     checkpoint_dir(spark)
     edges = (transactions.where(F.col("client_id").isNotNull() & F.col("card_id").isNotNull())
@@ -131,7 +136,9 @@ def shared_card_rings(transactions: DataFrame, max_iterations: int = 100) -> Dat
     links = edges.join(shared, "card_id").checkpoint()
     labels = links.select("client_id").distinct().withColumn("ring_id", F.col("client_id"))
     labels = labels.checkpoint()
-    for _ in range(max_iterations):
+    rounds = itertools.count() if max_iterations is None else range(max_iterations)
+    changed = 1
+    for _ in rounds:
         card_label = (links.join(labels, "client_id")
                       .groupBy("card_id").agg(F.min("ring_id").alias("_card_ring")))
         proposal = (links.join(card_label, "card_id")
@@ -145,6 +152,8 @@ def shared_card_rings(transactions: DataFrame, max_iterations: int = 100) -> Dat
         labels = updated.drop("_changed")
         if changed == 0:
             break
+    if changed:
+        raise RuntimeError(f"card rings still changing after {max_iterations} rounds")
     sizes = labels.groupBy("ring_id").agg(F.count(F.lit(1)).alias("ring_size"))
     ring_cards = (links.join(labels, "client_id").select("card_id", "ring_id").distinct()
                   .groupBy("ring_id").agg(F.count(F.lit(1)).alias("shared_cards")))

@@ -219,3 +219,20 @@ def test_refund_takes_latest_sale_up_to_its_day(spark, tmp_dir):
     expect = {6: (1, 1), 7: (5, 0), 10: (None, None), 11: (None, None)}
     expect.update({i: (5, 2) for i in range(20, 60)})
     assert got == expect
+
+
+def test_card_ring_chain_resolves_whole(spark, tmp_dir):
+    import pytest
+
+    from paystar.plans.risk import shared_card_rings
+
+    # Made-up chain: card 10+i is used by customers i and i+1, so six customers
+    # form one ring whose ends are five cards apart.
+    rows = [txn(f"{i}{j}", client=str(c), card=str(10 + i))
+            for i in range(1, 6) for j, c in enumerate((i, i + 1))]
+    w = build(spark, tmp_dir, rows)
+    got = {r.client_id: (r.ring_id, r.ring_size, r.shared_cards)
+           for r in shared_card_rings(w.transactions).collect()}
+    assert got == {c: (1, 6, 5) for c in range(1, 7)}
+    with pytest.raises(RuntimeError):
+        shared_card_rings(w.transactions, max_iterations=1).collect()
