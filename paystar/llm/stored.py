@@ -1,0 +1,18 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from paystar.session import scratch_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back.
+
+    Later steps then start from files that every executor can read, so a lost
+    executor costs only its unfinished tasks and nothing is computed twice.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
