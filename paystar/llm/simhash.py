@@ -63,6 +63,8 @@ def _linked(marks: DataFrame) -> DataFrame:
     one = [0] + [1 << b for b in range(64)]
     two = [1 << a | 1 << b for half in (range(32), range(32, 64)) for a, b in combinations(half, 2)]
 
+    # The sizes that Spark estimates leave out what explode() adds, so these joins ask for a
+    # sort-merge join instead of a broadcast.
     # Of three differing bits, one half of the fingerprint has at most one. So only marks with a
     # half within one bit of another mark's half can have a link; the rest need no variants.
     halves = marks.select("mark", F.explode(F.array(
@@ -71,13 +73,13 @@ def _linked(marks: DataFrame) -> DataFrame:
     owners = halves.groupBy("side", "half").agg(F.count(F.lit(1)).alias("n"))
     near = halves.select("mark", "side", F.col("half").alias("own"), F.explode(_flips([0] + [1 << b for b in range(32)])).alias("flip")).select(
         "mark", "side", "flip", F.col("own").bitwiseXOR(F.col("flip")).alias("half"))
-    alive = stored(near.join(owners, ["side", "half"]).where("flip != 0 or n > 1").select("mark").distinct(), "near-marks")
+    alive = stored(near.join(owners.hint("merge"), ["side", "half"]).where("flip != 0 or n > 1").select("mark").distinct(), "near-marks")
 
     variant = F.col("mark").bitwiseXOR(F.col("flip")).alias("variant")
     hubs = (alive.select("mark", F.explode(_flips(one)).alias("flip")).select("mark", variant)
             .groupBy("variant").agg(F.min("mark").alias("hub")))
     return (alive.select("mark", F.explode(_flips(one + two)).alias("flip")).select("mark", variant)
-            .join(hubs, "variant").where("mark != hub").select(F.col("mark").alias("u"), F.col("hub").alias("v")))
+            .join(hubs.hint("merge"), "variant").where("mark != hub").select(F.col("mark").alias("u"), F.col("hub").alias("v")))
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS) -> DataFrame:
