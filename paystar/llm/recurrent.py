@@ -152,11 +152,12 @@ class Scorer:
         return np.concatenate(out), first
 
 
-def train(bags: list[list[list[bytes]]], labels: np.ndarray, epochs: int = 4, batch: int = 128, rate: float = 0.02, seed: int = 0) -> Network:
+def train(bags: list[list[list[bytes]]], labels: np.ndarray, updates: int = 300, batch: int = 128, rate: float = 0.02, seed: int = 0) -> Network:
     """Fit a network to labelled texts, each given as a bag of windows (lists of words).
 
     A text is as toxic as its worst window, so every epoch learns from the window of each
-    text that the network finds worst, and from another one of each clean text.
+    text that the network finds worst, and from another one of each clean text. Epochs go on
+    until the weights have had ``updates`` updates, so small samples are seen more often.
     """
     rng = np.random.default_rng(seed)
     uses = [Counter(), Counter()]
@@ -174,8 +175,8 @@ def train(bags: list[list[list[bytes]]], labels: np.ndarray, epochs: int = 4, ba
     score = dict(zip(known, lean))
     found = np.array([max([score.get(w, 0) for w in window], default=0) for window in windows])
     step = 0
-    for epoch in range(epochs):
-        if epoch:
+    while step < updates:
+        if step:
             found, _ = Scorer(network).logits(windows)
         order = np.lexsort((-found, owner))
         worst = order[np.concatenate(([True], np.diff(owner[order]) > 0))]
