@@ -18,6 +18,14 @@ WIDTH = 8
 TRIGRAMS = 1 << 12
 #: Words outside the vocabulary whose inputs a scorer remembers before it starts anew.
 REMEMBERED = 200_000
+#: Share of the way back to its first value that each word and trigram vector goes per update.
+PULL = np.float32(0.02)
+PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
+def bare(word: bytes) -> bytes:
+    """A word without the punctuation around it; punctuation alone stays."""
+    return word.strip(PUNCTUATION) or word
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -55,7 +63,7 @@ class Network:
     def vectors(self, words: list[bytes]) -> np.ndarray:
         ids, lengths = trigrams(words)
         chars = np.add.reduceat(self.weights["char"][ids], np.cumsum(lengths) - lengths, axis=0) / lengths[:, None]
-        return self.weights["word"][[self.vocabulary.get(w, 0) for w in words]] + chars.astype(np.float32)
+        return self.weights["word"][[self.vocabulary.get(bare(w), 0) for w in words]] + chars.astype(np.float32)
 
     def _run(self, x: np.ndarray, real: np.ndarray, u: np.ndarray, keep: list | None) -> np.ndarray:
         """States of one direction; x: time, window, gates; real: time, window, 1."""
@@ -162,19 +170,20 @@ def train(bags: list[list[list[bytes]]], labels: np.ndarray, updates: int = 300,
     rng = np.random.default_rng(seed)
     uses = [Counter(), Counter()]
     for bag, label in zip(bags, labels, strict=True):
-        uses[label].update({w for window in bag for w in window})
+        uses[label].update({bare(w) for window in bag for w in window})
     known = sorted(w for w in uses[0] | uses[1] if uses[0][w] + uses[1][w] > 2)
     network = Network.fresh({w: i for i, w in enumerate(known, 1)}, seed)
     weights, n = network.weights, np.bincount(labels, minlength=2)
     # Begin with how much likelier a word is in toxic texts, as the first part of its vector.
-    lean = np.array([np.log((uses[1][w] + 0.1) / (n[1] + 1)) - np.log((uses[0][w] + 0.5) / (n[0] + 1)) for w in known], np.float32)
+    # Five more texts with the usual share of toxic ones keep rare words near zero.
+    lean = np.array([np.log((uses[1][w] / n[1] + 5 / n.sum()) / (uses[0][w] / n[0] + 5 / n.sum())) for w in known], np.float32)
     weights["word"][1:, 0] += np.clip(lean, -1, 6) / 3
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in weights.items()}
     owner = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
     windows = [w for b in bags for w in b]
     score = dict(zip(known, lean))
-    found = np.array([max([score.get(w, 0) for w in window], default=0) for window in windows])
-    step = 0
+    found = np.array([max([score.get(bare(w), 0) for w in window], default=0) for window in windows])
+    prior, step = {k: weights[k].copy() for k in ("word", "char")}, 0
     while step < updates:
         if step:
             found, _ = Scorer(network).logits(windows)
@@ -196,7 +205,7 @@ def train(bags: list[list[list[bytes]]], labels: np.ndarray, updates: int = 300,
             grads["input"], grads["bias"] = vectors.T @ d_rows, d_rows.sum(axis=0)
             d_vectors = d_rows @ weights["input"].T
             grads["word"], grads["char"] = np.zeros_like(weights["word"]), np.zeros_like(weights["char"])
-            np.add.at(grads["word"], [network.vocabulary.get(w, 0) for w in words], d_vectors)
+            np.add.at(grads["word"], [network.vocabulary.get(bare(w), 0) for w in words], d_vectors)
             grads["word"][0] = 0
             ids, lengths = trigrams(words)
             np.add.at(grads["char"], ids, np.repeat(d_vectors / lengths[:, None], lengths, axis=0))
@@ -206,4 +215,6 @@ def train(bags: list[list[list[bytes]]], labels: np.ndarray, updates: int = 300,
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
                 weights[k] -= (rate * m / (1 - 0.9 ** step) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-6)).astype(np.float32)
+            for k, begin in prior.items():  # keeps single texts from being learned by heart
+                weights[k] += PULL * (begin - weights[k])
     return network

@@ -97,7 +97,7 @@ def _window_batches(window: int):
     return run
 
 
-def _cut_batches(window: int):
+def _cut_batches(window: int, tidy: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, n_words, n_removed, spans = [], [], [], []
@@ -114,7 +114,7 @@ def _cut_batches(window: int):
                 n_removed.append(sum(end - start for start, end in found))
                 for start, end in reversed(found):
                     del words[start:end]
-                kept.append(b" ".join(words))
+                kept.append(b" ".join(words) if found or tidy else body)
                 spans.append([{"start": start, "end": end} for start, end in found])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("document"), pa.array(kept, pa.binary()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
@@ -123,13 +123,13 @@ def _cut_batches(window: int):
     return run
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW, tidy: bool = True) -> DataFrame:
     """Cut every word covered by a run of ``window`` words that also starts elsewhere.
 
     Words are runs of characters other than ASCII white space, compared unchanged. All
     copies go, the first included; windows are judged on the input, not on what is left.
     Returns ``document`` (a struct of the other input columns), ``kept_text`` (the kept
-    words joined by one space), ``n_words``, ``n_removed`` and ``spans`` (the duplicate
+    words joined by one space; without ``tidy`` a text that loses nothing is unchanged), ``n_words``, ``n_removed`` and ``spans`` (the duplicate
     word ranges, end exclusive). A null text has no words; a text shorter than the window
     stays whole; rows repeated in every column count as copies of each other; an empty
     table gives an empty result.
@@ -168,7 +168,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW) ->
     schema = StructType(base.select("document").schema.fields + StructType.fromDDL(
         "kept binary, n_words long, n_removed long, spans array<struct<start:long,end:long>>").fields)
     cut = (base.join(places, "key", "left").select("document", "key", "body", "places")
-           .mapInArrow(_cut_batches(window), schema))
+           .mapInArrow(_cut_batches(window, tidy), schema))
     return cut.select(F.col("document").dropFields("__none").alias("document") if others else "document",
                       F.col("kept").cast("string").alias("kept_text"), "n_words", "n_removed", "spans")
 

@@ -100,6 +100,19 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
     return marked.join(named.join(first, "root").select("mark", "component"), "mark").select("id", "mark", "component")
 
 
+def keep_one(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` less near duplicates: of each group the smallest id stays.
+
+    Rows without an id stay only where their group has no other; of rows with equal id and
+    text one stays.
+    """
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), F.col(f"`{text}`").alias("body"),
+                       F.xxhash64(f"`{id}`", f"`{text}`").alias("key"), F.col(f"`{id}`").alias("id"))
+    named = rows.select(F.struct(F.col("id").isNull().alias("none"), "id", "key").alias("id"), "body")
+    kept = near_duplicates(named, text="body", id="id").where("id = component").select(F.col("id.key").alias("key")).distinct()
+    return rows.join(kept, "key", "left_semi").groupBy("key").agg(F.first("document").alias("document")).select("document.*")
+
+
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """The near-duplicate group of every document."""
     found = near_duplicates(spark.read.parquet(f"{source}/documents.parquet"))
