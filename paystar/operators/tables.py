@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paystar.session import shuffle_partitions
+
 
 def keep_one(df: DataFrame, keys: list[str], order: str, last: bool = True) -> DataFrame:
     """One row per key: the row with the largest (``last``) or smallest ``order``.
@@ -48,7 +50,7 @@ def range_bucket(df: DataFrame, x: Column, buckets: int) -> Column:
     return F.when(x.isNull(), F.lit(buckets)).otherwise(below)
 
 
-def dense_key(df: DataFrame, order_by: list[str], name: str, buckets: int = 64,
+def dense_key(df: DataFrame, order_by: list[str], name: str, buckets: int | None = None,
               bucket_by: Column | None = None) -> DataFrame:
     """Add a dense 1..N key in ``order_by`` order (ascending, NULLs last).
 
@@ -64,6 +66,7 @@ def dense_key(df: DataFrame, order_by: list[str], name: str, buckets: int = 64,
     order; the key is then unique and dense but only ordered within a bucket.
     """
     first = order_by[0]
+    buckets = buckets or shuffle_partitions(df.sparkSession)
     if bucket_by is None:
         x = F.col(first)
         if dict(df.dtypes)[first] == "date":
@@ -116,7 +119,7 @@ def calendar(lo: Column, hi: Column, source: DataFrame) -> DataFrame:
 
 
 def value_ranks(df: DataFrame, value: str, name: str, descending: bool = False,
-                buckets: int = 64) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """SQL ``rank()`` per distinct ``value`` of ``df``: a (``value``, ``name``) table.
 
     ``rank(v) = 1 + rows whose value sorts before v``. Rows are first counted per
@@ -124,6 +127,7 @@ def value_ranks(df: DataFrame, value: str, name: str, descending: bool = False,
     is one row), and the running totals over the distinct values are built from
     monotone value buckets as in ``dense_key``. NULL values rank last.
     """
+    buckets = buckets or shuffle_partitions(df.sparkSession)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     x = F.col(value).cast("double")
     if descending:
@@ -147,7 +151,7 @@ def value_ranks(df: DataFrame, value: str, name: str, descending: bool = False,
 
 
 def global_rank(df: DataFrame, value: str, name: str, descending: bool = False,
-                buckets: int = 64) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """``df`` with the SQL ``rank()`` of ``value`` over the whole table (see ``value_ranks``)."""
     ranks = value_ranks(df, value, name, descending, buckets).withColumnRenamed(value, "_v")
     return df.join(ranks, df[value].eqNullSafe(ranks["_v"])).drop("_v")

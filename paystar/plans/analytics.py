@@ -39,28 +39,18 @@ def daily_revenue(fact: DataFrame, d_date: DataFrame) -> DataFrame:
 
 
 def weekday_revenue(fact: DataFrame, d_date: DataFrame) -> DataFrame:
-    """Revenue and average daily volume per day of the week, idle days counted.
+    """Revenue and average daily volume per ISO weekday (Monday 1) that has transactions.
 
-    One row per ISO weekday (Monday 1) with the number of calendar days, their
-    total and average daily transactions and net revenue, and whether it is a
-    weekend day; two extra rows summarise weekdays against weekend days.
+    ``calendar_days`` counts all days of the calendar with that weekday, idle ones too.
     """
-    days = daily_revenue(fact, d_date).join(
-        d_date.select("full_date", "day_of_week", "day_name", "is_weekend"), "full_date")
-    cols = [F.count(F.lit(1)).alias("days"),
-            F.sum("total_transactions").alias("total_transactions"),
-            F.sum("net_revenue").cast(M.SUM).alias("net_revenue")]
-    per_day = days.groupBy("day_of_week", "day_name", "is_weekend").agg(*cols)
-    per_kind = (days.groupBy("is_weekend").agg(*cols)
-                .select(F.lit(None).cast("int").alias("day_of_week"),
-                        F.when(F.col("is_weekend"), F.lit("Weekend")).otherwise(F.lit("Weekdays"))
-                        .alias("day_name"),
-                        "is_weekend", "days", "total_transactions", "net_revenue"))
-    both = per_day.unionByName(per_kind)
-    return (both.withColumn("avg_daily_transactions",
-                            M.exact_mean(F.col("total_transactions"), F.col("days")))
-            .withColumn("avg_daily_net_revenue", M.exact_mean(F.col("net_revenue"), F.col("days")))
-            .orderBy(F.col("day_of_week").asc_nulls_last(), "is_weekend"))
+    names = ["day_of_week", "day_name", "is_weekend"]
+    sales = (fact.join(d_date.select("date_key", *names), "date_key").groupBy(*names)
+             .agg(M.n().alias("total_transactions"), M.net().alias("net_revenue")))
+    days = d_date.groupBy("day_of_week").agg(F.count(F.lit(1)).alias("calendar_days"))
+    return (sales.join(days, "day_of_week")
+            .withColumn("avg_daily_transactions",
+                        M.exact_mean(F.col("total_transactions"), F.col("calendar_days")))
+            .orderBy("day_of_week"))
 
 
 def monthly_channel_mix(fact: DataFrame, d_date: DataFrame) -> DataFrame:
@@ -321,13 +311,13 @@ def top_merchants_per_state(fact: DataFrame, d_merchant: DataFrame, k: int = 10)
     merchants = d_merchant.select("merchant_key", "merchant_id", "merchant_city", "merchant_state")
     per = (fact.join(merchants, "merchant_key").where(F.col("merchant_state") != "N/A")
            .groupBy("merchant_state", "merchant_id", "merchant_city")
-           .agg(M.n().alias("total_transactions"), M.net_or_zero().alias("net_revenue")))
+           .agg(M.n().alias("total_transactions"), M.net().alias("net_revenue")))
     w = Window.partitionBy("merchant_state").orderBy(F.col("net_revenue").desc(), "merchant_id")
-    return (per.withColumn("state_rank", F.row_number().over(w))
-            .where(F.col("state_rank") <= k)
-            .select("merchant_state", "state_rank", "merchant_id", "merchant_city",
+    return (per.withColumn("rank", F.row_number().over(w))
+            .where(F.col("rank") <= k)
+            .select("merchant_state", "rank", "merchant_id", "merchant_city",
                     "total_transactions", "net_revenue")
-            .orderBy("merchant_state", "state_rank"))
+            .orderBy("merchant_state", "rank"))
 
 
 def top_customers_by_spend(fact: DataFrame, d_customer: DataFrame, d_date: DataFrame,
@@ -337,16 +327,15 @@ def top_customers_by_spend(fact: DataFrame, d_customer: DataFrame, d_date: DataF
     Lifetime spend is as in the lifetime-value mart; ties go to the smaller
     customer id. The share is of the spend of all customers in that mart.
     """
-    ltv = marts.customer_ltv(fact, d_customer, d_date).select(
-        "customer_id", "total_transactions", "lifetime_spend")
+    ltv = marts.customer_ltv(fact, d_customer, d_date).select("customer_id", "lifetime_spend")
     total = ltv.agg(F.sum("lifetime_spend")).scalar()
     top = ltv.orderBy(F.col("lifetime_spend").desc(), "customer_id").limit(k)
     w = Window.orderBy(F.col("lifetime_spend").desc(), "customer_id")
-    return (top.withColumn("spend_rank", F.row_number().over(w))
-            .withColumn("share_of_spend_pct", M.pct(F.col("lifetime_spend"), total))
-            .select("spend_rank", "customer_id", "total_transactions", "lifetime_spend",
-                    "share_of_spend_pct")
-            .orderBy("spend_rank"))
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (top.select(F.row_number().over(w).alias("rank"), "customer_id", "lifetime_spend",
+                       M.pct(F.col("lifetime_spend"), total).alias("spend_share_pct"),
+                       F.sum("lifetime_spend").over(so_far).cast(M.SUM).alias("cumulative_spend"))
+            .orderBy("rank"))
 
 
 def rolling_30d_customer_spend(transactions: DataFrame) -> DataFrame:

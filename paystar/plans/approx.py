@@ -25,39 +25,25 @@ def approx_distinct_customers_per_merchant(transactions: DataFrame, rsd: float =
 QUANTILES = [0.5, 0.9, 0.99]
 
 
-def approx_amount_quantiles_by_category(transactions: DataFrame, accuracy: int = 10000,
-                                        exact_below: int = 1000) -> DataFrame:
-    """Median, 90th and 99th percentile sale amount per category code.
-
-    Large groups use mergeable Greenwald-Khanna sketches (``percentile_approx``,
-    rank error about ``n / accuracy`` plus one). A rank error of 1% of a group
-    smaller than 100 rows is less than one position, so groups with fewer than
-    ``exact_below`` rows take the nearest-rank value of their sorted amounts
-    instead; those lists are bounded by ``exact_below``.
+def approx_amount_quantiles_by_category(transactions: DataFrame) -> DataFrame:
+    """Median, 90th and 99th percentile sale amount per category code, by nearest rank.
+
+    Sales are first counted per amount, so the running totals that find the ranks cover a
+    code's distinct amounts, not its rows.
     """
-    t = transactions.where((F.col("amount") > 0) & F.col("mcc").isNotNull())
-    sizes = t.groupBy("mcc").agg(F.count(F.lit(1)).alias("sales"))
-    # One row per category code: bounded by the code list.
-    tagged = t.join(F.broadcast(sizes), "mcc")
-    small = tagged.where(F.col("sales") < exact_below)
-    large = tagged.where(F.col("sales") >= exact_below)
-    ordered = (small.groupBy("mcc", "sales")
-               .agg(F.array_sort(F.collect_list("amount")).alias("_xs")))
-
-    def nearest(qq: float) -> F.Column:
-        rank = F.greatest(F.lit(1), F.round(F.col("sales") * F.lit(qq)).cast("int"))
-        return F.element_at("_xs", rank)
-
-    exact = ordered.select("mcc", "sales", *[nearest(qq).alias(f"_p{i}")
-                                             for i, qq in enumerate(QUANTILES)])
-    sketch = (large.groupBy("mcc", "sales")
-              .agg(F.percentile_approx("amount", QUANTILES, accuracy).alias("_q"))
-              .select("mcc", "sales", *[F.col("_q")[i].alias(f"_p{i}")
-                                        for i in range(len(QUANTILES))]))
-    return (exact.unionByName(sketch)
-            .select("mcc", "sales", F.col("_p0").cast("decimal(18,2)").alias("p50"),
-                    F.col("_p1").cast("decimal(18,2)").alias("p90"),
-                    F.col("_p2").cast("decimal(18,2)").alias("p99"))
+    sales = (transactions.where((F.col("amount") > 0) & F.col("mcc").isNotNull())
+             .groupBy("mcc", "amount").agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("mcc")
+    so_far = w.orderBy("amount").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = sales.select("mcc", "amount", F.sum("n").over(w).alias("sales"),
+                          F.sum("n").over(so_far).alias("rank"))
+
+    def nearest(q: float) -> F.Column:
+        rank = F.greatest(F.lit(1), F.round(F.col("sales") * F.lit(q)))
+        return F.min(F.when(F.col("rank") >= rank, F.col("amount"))).cast("decimal(18,2)")
+
+    return (ranked.groupBy("mcc", "sales")
+            .agg(*[nearest(q).alias(f"p{round(100 * q)}") for q in QUANTILES])
             .orderBy("mcc"))
 
 

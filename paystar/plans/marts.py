@@ -149,7 +149,7 @@ def suspicious_transactions(fact: DataFrame, d_date: DataFrame, d_card: DataFram
     """
     stats = (fact.where(~F.col("is_refund") & F.col("customer_key").isNotNull())
              .groupBy("customer_key")
-             .agg(F.avg("amount").alias("customer_avg_amount"),
+             .agg(F.avg(F.col("amount").cast("double")).alias("customer_avg_amount"),
                   F.stddev_samp(F.col("amount")).alias("_std")))
     dates = F.broadcast(d_date.select("date_key", "full_date"))
     cards = d_card.select("card_key", "card_on_dark_web")
@@ -157,7 +157,7 @@ def suspicious_transactions(fact: DataFrame, d_date: DataFrame, d_card: DataFram
     joined = (fact.join(dates, "date_key").join(cards, "card_key")
               .join(customers, "customer_key").join(stats, "customer_key"))
     outlier = F.col("amount").cast("double") > (
-        F.col("customer_avg_amount").cast("double") + F.lit(3.0) * F.col("_std"))
+        F.col("customer_avg_amount") + F.lit(3.0) * F.col("_std"))
     reason = (F.when(F.col("card_on_dark_web"), F.lit("Dark Web Card"))
               .when(_errored(), F.lit("Transaction Error"))
               .when(outlier, F.lit("High Value Outlier")))

@@ -58,7 +58,7 @@ def _nearest(centres: list[list[float]]) -> F.Column:
     return pick
 
 
-def kmeans_segments(features: DataFrame, k: int = 5, max_iterations: int = 200) -> DataFrame:
+def kmeans_segments(features: DataFrame, k: int = 5) -> DataFrame:
     """Lloyd's k-means to a fixed point: no customer changes segment.
 
     Centres live on the driver (``k`` x 4 numbers) and assignments are column
@@ -78,7 +78,7 @@ def kmeans_segments(features: DataFrame, k: int = 5, max_iterations: int = 200)
         raise ValueError(f"{len(seeds)} distinct customers cannot form {k} segments")
     centres = [[float(r[f]) for f in FEATURES] for r in seeds]
     previous = None
-    for _ in range(max_iterations):
+    while True:
         current = _nearest(centres)
         moved = (F.lit(1) if previous is None
                  else F.when(current != previous, F.lit(1)).otherwise(F.lit(0)))

@@ -61,18 +61,15 @@ def publish_masked_cards(spark: SparkSession, w: Warehouse, target_dir: str) ->
     return _counts(spark, rows, ["table_name", "rows"])
 
 
-def export_partitioned(spark: SparkSession, transactions: DataFrame, target_dir: str,
-                       files_per_month: int = 4) -> DataFrame:
+def export_partitioned(spark: SparkSession, transactions: DataFrame, target_dir: str) -> DataFrame:
     """Write clean transactions partitioned by transaction year and month.
 
-    Rows are shuffled by (year, month, a hash bucket of the id) first, so each
-    month folder gets ``files_per_month`` large files instead of one small file
-    per task, and no month lands in a single task. Readers filtering on year and
-    month then prune folders. Returns rows per written partition.
+    Rows are rebalanced by month first: tasks follow the size of the data, so a large month
+    is written by several tasks and small months don't leave one file per task. Readers
+    filtering on year and month then prune folders. Returns rows per written partition.
     """
-    spread = F.pmod(F.xxhash64("id"), F.lit(files_per_month))
     out = (transactions.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
-           .repartition("year", "month", spread))
+           .hint("rebalance", "year", "month"))
     out.write.mode("overwrite").partitionBy("year", "month").parquet(target_dir)
     back = spark.read.parquet(target_dir)
     return (back.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))

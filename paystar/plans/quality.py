@@ -320,42 +320,32 @@ def late_arrival_profile(raw: DataFrame) -> DataFrame:
 def vocabulary_mapping_counts(raws: dict[str, DataFrame]) -> DataFrame:
     """How each raw spelling of a vocabulary column maps, and how many rows carry it.
 
-    One row per (column, raw value): the canonical value the cleaning rules give,
-    whether the spelling was changed, and its row count, for reviewing alias
-    coverage. Counted over all extract rows, before deduplication.
+    One row per (column, raw value), counted over all extract rows before deduplication:
+    the canonical value that the cleaning rules give, and whether the spelling was
+    ``matched`` by an alias or a canonical value rather than passed through.
     """
     rules = {
-        "users": {
-            "employment_status": lambda c: canonicalize(X.strip(c), VOCABULARIES["employment_status"]),
-            "education_level": lambda c: canonicalize(X.collapse_whitespace(c),
-                                                      VOCABULARIES["education_level"]),
-        },
-        "cards": {
-            "card_brand": lambda c: F.coalesce(canonicalize(X.delete_whitespace(c),
-                                                            VOCABULARIES["card_brand"]),
-                                               F.lit("Unknown")),
-            "card_type": lambda c: F.coalesce(canonicalize(X.delete_whitespace(c),
-                                                           VOCABULARIES["card_type"]),
-                                              F.lit("Unknown")),
-            **{col: (lambda col: lambda c: canonicalize(X.strip(c), VOCABULARIES[col]))(col)
-               for col in ["issuer_bank_name", "issuer_bank_state", "issuer_bank_type",
-                           "issuer_risk_rating"]},
-        },
+        "users": {"employment_status": X.strip, "education_level": X.collapse_whitespace},
+        "cards": {"card_brand": X.delete_whitespace, "card_type": X.delete_whitespace,
+                  **dict.fromkeys(["issuer_bank_name", "issuer_bank_state", "issuer_bank_type",
+                                   "issuer_risk_rating"], X.strip)},
     }
     frames = []
-    for entity, cols in rules.items():
-        for col, rule in cols.items():
-            per = raws[entity].groupBy(F.col(col).alias("raw_value")).agg(
-                F.count(F.lit(1)).alias("rows"))
-            frames.append(per.select(
-                F.lit(entity).alias("entity"), F.lit(col).alias("column_name"), "raw_value",
-                rule(F.col("raw_value")).alias("canonical_value"),
-                "rows"))
-    out = _union(frames)
-    return (out.withColumn("changed", ~F.col("raw_value").eqNullSafe(F.col("canonical_value")))
-            .select("entity", "column_name", "raw_value", "canonical_value", "changed", "rows")
-            .orderBy("entity", "column_name", F.col("rows").desc(),
-                     F.col("raw_value").asc_nulls_first()))
+    for entity, columns in rules.items():
+        for name, tidy in columns.items():
+            words = VOCABULARIES[name]
+            value = tidy(F.col("raw_value"))
+            mapped = canonicalize(value, words)
+            if name in ("card_brand", "card_type"):
+                mapped = F.coalesce(mapped, F.lit("Unknown"))
+            known = sorted({*words, *(alias for aliases in words.values() for alias in aliases)})
+            frames.append(raws[entity].groupBy(F.col(name).alias("raw_value"))
+                          .agg(F.count(F.lit(1)).alias("rows"))
+                          .select(F.lit(name).alias("column_name"), "raw_value",
+                                  mapped.alias("canonical_value"),
+                                  F.coalesce(value.isin(known), F.lit(False)).alias("matched"), "rows"))
+    return _union(frames).orderBy("column_name", F.col("rows").desc(),
+                                  F.col("raw_value").asc_nulls_first())
 
 
 def mart_reconciliation(w) -> DataFrame:
@@ -399,11 +389,8 @@ def mart_reconciliation(w) -> DataFrame:
 
 
 def transaction_date_bounds(transactions: DataFrame) -> DataFrame:
-    """First and last transaction day, the days spanned and the dated rows between them."""
-    dated = transactions.where(F.col("date").isNotNull())
-    return dated.agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-                     F.count(F.lit(1)).alias("transactions")).select(
-        "first_date", "last_date",
-        (F.datediff("last_date", "first_date") + 1).cast("int").alias("days"),
-        "transactions")
-
+    """First and last transaction day, the days they span, and rows with and without a date."""
+    return transactions.agg(
+        F.min("date").alias("min_date"), F.max("date").alias("max_date"),
+        (F.datediff(F.max("date"), F.min("date")) + 1).cast("int").alias("days"),
+        F.count("date").alias("dated_rows"), F.count_if(F.col("date").isNull()).alias("undated_rows"))

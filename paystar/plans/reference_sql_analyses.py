@@ -26,10 +26,10 @@ UNION ALL SELECT 'cards', count(*) FROM card_extract
 UNION ALL SELECT 'mcc', count(*) FROM mcc_extract"""
 
 TRANSACTION_DATE_BOUNDS_SQL = with_warehouse("""
-SELECT min(date) AS first_date, max(date) AS last_date,
+SELECT min(date) AS min_date, max(date) AS max_date,
        CAST(datediff('day', min(date), max(date)) + 1 AS INTEGER) AS days,
-       count(*) AS transactions
-FROM clean_transactions WHERE date IS NOT NULL""")
+       count(date) AS dated_rows, count(*) - count(date) AS undated_rows
+FROM clean_transactions""")
 
 DAILY_REVENUE_SQL = with_warehouse(f"""
 SELECT d.full_date, coalesce(f.n, 0) AS total_transactions,
@@ -40,21 +40,10 @@ FROM dim_date d LEFT JOIN (
   FROM fact GROUP BY date_key) f USING (date_key)""")
 
 WEEKDAY_REVENUE_SQL = with_warehouse(f"""
-, days AS (
-  SELECT d.full_date, d.day_of_week, d.day_name, d.is_weekend, coalesce(f.n, 0) AS n,
-         coalesce(f.nt, 0) AS nt
-  FROM dim_date d LEFT JOIN (SELECT date_key, count(*) AS n, {NET} AS nt FROM fact
-                             GROUP BY date_key) f USING (date_key)),
-grouped AS (
-  SELECT day_of_week, day_name, is_weekend, count(*) AS days, sum(n) AS total_transactions,
-         {_d('sum(nt)')} AS net_revenue FROM days GROUP BY ALL
-  UNION ALL
-  SELECT NULL, CASE WHEN is_weekend THEN 'Weekend' ELSE 'Weekdays' END, is_weekend, count(*),
-         sum(n), {_d('sum(nt)')} FROM days GROUP BY is_weekend)
-SELECT day_of_week, day_name, is_weekend, days, CAST(total_transactions AS BIGINT) AS total_transactions,
-       net_revenue, {mean('total_transactions', 'days')} AS avg_daily_transactions,
-       {mean('net_revenue', 'days')} AS avg_daily_net_revenue
-FROM grouped""")
+SELECT *, {mean('total_transactions', 'calendar_days')} AS avg_daily_transactions
+FROM (SELECT day_of_week, day_name, is_weekend, count(*) AS total_transactions,
+             {_d(NET)} AS net_revenue FROM fact JOIN dim_date USING (date_key) GROUP BY ALL)
+JOIN (SELECT day_of_week, count(*) AS calendar_days FROM dim_date GROUP BY ALL) USING (day_of_week)""")
 
 MONTHLY_CHANNEL_MIX_SQL = with_warehouse(f"""
 SELECT *, {pct('total_transactions', 'sum(total_transactions) OVER (PARTITION BY year, month)')}
@@ -165,8 +154,7 @@ _CARDS = """holdings AS (
 
 _FLAGGED = f"""stats AS (
   SELECT customer_key,
-         CAST(CAST({'sign(sum(amount)) * ((2 * abs(CAST(round(sum(amount) * 100) AS HUGEINT) * 10000) + count(amount)) // (2 * count(amount)))'} AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(22,6))
-           AS customer_avg_amount,
+         avg(CAST(amount AS DOUBLE)) AS customer_avg_amount,
          stddev_samp(amount) AS std
   FROM fact WHERE NOT is_refund AND customer_key IS NOT NULL GROUP BY customer_key),
 flagged AS (
@@ -223,20 +211,21 @@ FROM (SELECT merchant_id, year, month, count(*) AS total_transactions, {_d(NET)}
 WINDOW w AS (PARTITION BY merchant_id ORDER BY year, month)""")
 
 TOP_MERCHANTS_PER_STATE_SQL = with_warehouse(f"""
-SELECT merchant_state, state_rank, merchant_id, merchant_city, total_transactions, net_revenue
+SELECT merchant_state, rank, merchant_id, merchant_city, total_transactions, net_revenue
 FROM (SELECT *, row_number() OVER (PARTITION BY merchant_state
-                                   ORDER BY net_revenue DESC, merchant_id) AS state_rank
+                                   ORDER BY net_revenue DESC, merchant_id) AS rank
       FROM (SELECT merchant_state, merchant_id, merchant_city, count(*) AS total_transactions,
-                   {_d(f'coalesce({NET}, 0)')} AS net_revenue
+                   {_d(NET)} AS net_revenue
             FROM fact JOIN dim_merchant USING (merchant_key)
             WHERE merchant_state <> 'N/A' GROUP BY ALL))
-WHERE state_rank <= 10""")
+WHERE rank <= 10""")
 
 TOP_CUSTOMERS_BY_SPEND_SQL = with_warehouse(f"""
 , {_LTV}
-SELECT CAST(row_number() OVER (ORDER BY lifetime_spend DESC, customer_id) AS INTEGER) AS spend_rank,
-       customer_id, total_transactions, lifetime_spend,
-       {pct('lifetime_spend', '(SELECT sum(lifetime_spend) FROM ltv)')} AS share_of_spend_pct
+SELECT CAST(row_number() OVER (ORDER BY lifetime_spend DESC, customer_id) AS INTEGER) AS rank,
+       customer_id, lifetime_spend,
+       {pct('lifetime_spend', '(SELECT sum(lifetime_spend) FROM ltv)')} AS spend_share_pct,
+       {_d('sum(lifetime_spend) OVER (ORDER BY lifetime_spend DESC, customer_id ROWS UNBOUNDED PRECEDING)')} AS cumulative_spend
 FROM ltv ORDER BY lifetime_spend DESC, customer_id LIMIT 100""")
 
 ROLLING_30D_CUSTOMER_SPEND_SQL = with_warehouse(f"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paystar.plans import clean, marts, star
 from paystar.session import shuffle_partitions
-from paystar.sources.extracts import read_extract, spread_small_scan
+from paystar.sources.extracts import read_extract
 from paystar.sources.schemas import ENTITIES
 
 
@@ -43,10 +43,8 @@ class Warehouse:
 
     # raw layer
     def raw(self, entity: str) -> DataFrame:
-        def scan():
-            df = read_extract(self.spark, self.source_dir, entity, self.fmt)
-            return spread_small_scan(df) if entity == "transactions" else df
-        return self._table(f"raw_{entity}", scan)
+        return self._table(f"raw_{entity}", lambda: read_extract(
+            self.spark, self.source_dir, entity, self.fmt))
 
     # clean layer
     @property

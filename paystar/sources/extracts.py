@@ -32,19 +32,6 @@ def read_extract(spark: SparkSession, source_dir: str, entity: str,
     raise ValueError(f"unknown extract format {fmt!r}")
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the session has cores.
-
-    A large input is read in many splits and is returned unchanged (no
-    shuffle); an extract stored as one row group would otherwise clean all its
-    rows in a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_csv(spark: SparkSession, path: str, schema, multi_line: bool = False) -> DataFrame:
     """Strict CSV scan: header skipped, columns by position, FAILFAST on bad rows."""
     return (
