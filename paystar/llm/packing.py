@@ -69,11 +69,13 @@ def pack(docs: DataFrame, length: Column, buckets: int = BUCKETS, batch_tokens:
     limits = best_limits(np.array([r.top for r in histogram], np.int64), np.array([r.n for r in histogram]), buckets)
 
     limit = F.array(*[F.lit(x).cast("long") for x in limits]).cast("array<bigint>")
-    rows = rows.withColumn("padded_tokens", F.array_min(F.filter(limit, lambda x: x >= F.col("n_tokens"))))
+    # Neither key is ever null, or the join below would filter on them and count each text's tokens again.
+    padded = F.array_min(F.filter(limit, lambda x: x >= F.col("n_tokens")))
+    rows = rows.withColumn("padded_tokens", F.coalesce(padded, F.lit(limits[-1] if limits else 0).cast("long")))
     # Numbers are dealt within parts of a bucket, then moved past the earlier parts.
     hashable = [F.col(f"document.`{c}`") for c, kind in docs.dtypes if "map<" not in kind and kind != "variant"]
     rows = rows.withColumn("spread", F.xxhash64("n_tokens", *hashable))
-    rows = rows.withColumn("part", F.pmod("spread", F.lit(shuffle_partitions(docs.sparkSession))))
+    rows = rows.withColumn("part", F.coalesce(F.pmod("spread", F.lit(shuffle_partitions(docs.sparkSession))), F.lit(0)))
     sizes = rows.groupBy("padded_tokens", "part").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("padded_tokens").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("padded_tokens", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
