@@ -62,14 +62,16 @@ def find_contamination(docs: DataFrame, items: DataFrame, text: str = "text", it
 
     # starts: where, in an aligned item, a window equals the document's words at its place.
     size = f"least({window}, size(a.item))"
-    starts = (f"filter(sequence(0, size(a.item) - {size}), s -> a.shift + s >= 0 and a.shift + s + {size} <= size(words)"
-              f" and slice(words, a.shift + s + 1, {size}) = slice(a.item, s + 1, {size}))")
-    hits = f"transform(aligned, a -> struct(a.ids as ids, a.shift as shift, {size} as size, {starts} as starts))"
+    starts = (f"filter(sequence(0, size(a.item) - {size}), s -> a.shift + s >= 0 and a.shift + s + {size} <= size(w)"
+              f" and slice(w, a.shift + s + 1, {size}) = slice(a.item, s + 1, {size}))")
+    hits = f"filter(transform(aligned, a -> struct(a.ids as ids, a.shift as shift, {size} as size, {starts} as starts)), h -> size(h.starts) > 0)"
+    # Bound to w, a text is split once even where a caller's filter on the result moves below these columns.
+    hits = f"transform(array(words), w -> {hits})[0]"
     covered = "flatten(transform(hits, h -> flatten(transform(h.starts, s -> sequence(h.shift + s, h.shift + s + h.size - 1)))))"
     return (docs.join(aligned, "key", "left")
             .select("document", "aligned", words_of(F.col("body")).alias("words"))
             .select("document", F.size("words").cast("long").alias("n_words"),
-                    F.when(F.col("aligned").isNotNull(), F.expr(f"filter({hits}, h -> size(h.starts) > 0)")).alias("hits"))
+                    F.when(F.col("aligned").isNotNull(), F.expr(hits)).alias("hits"))
             .select("document", "n_words",
                     F.coalesce(F.expr(f"size(array_distinct({covered}))"), F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce(F.expr("array_sort(array_distinct(flatten(hits.ids)))"), F.array().cast("array<string>")).alias("items")))
