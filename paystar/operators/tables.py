@@ -148,10 +148,3 @@ def value_ranks(df: DataFrame, value: str, name: str, descending: bool = False,
             .select(F.col(value),
                     (F.lit(1) + F.col("_offset") + F.coalesce(F.sum("_n").over(before), F.lit(0)))
                     .alias(name)))
-
-
-def global_rank(df: DataFrame, value: str, name: str, descending: bool = False,
-                buckets: int | None = None) -> DataFrame:
-    """``df`` with the SQL ``rank()`` of ``value`` over the whole table (see ``value_ranks``)."""
-    ranks = value_ranks(df, value, name, descending, buckets).withColumnRenamed(value, "_v")
-    return df.join(ranks, df[value].eqNullSafe(ranks["_v"])).drop("_v")

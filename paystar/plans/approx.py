@@ -68,37 +68,36 @@ _UNIT = float(2 ** 53)
 
 def stratified_sample_by_month(raw_transactions: DataFrame, fraction: float = 0.01,
                                seed: int = 42, bins: int = 1000) -> DataFrame:
-    """Reproducible sample of clean transactions with about ``fraction`` of each month.
+    """Reproducible sample of clean transactions with ``fraction`` of each month.
 
     Every raw row gets a uniform number ``u`` from a seeded hash of its content
     and load metadata, so the same seed on the same input picks the same rows
-    under any partitioning (identical raw rows share ``u``). Per month the rows
-    with the smallest ``u`` are taken until ``round(fraction * n)`` is reached:
-    a histogram of ``u`` below ``2 * fraction`` (``bins`` cells per month) gives
-    the cut, so no month has to be sorted in one task.
+    under any partitioning (identical raw rows share ``u``). A month of ``n`` rows gives
+    its ``fraction * n`` rows with the smallest ``u``; a seeded draw rounds that number up
+    or down, so rows of small months have the same chance as others. A histogram of ``u``
+    finds the cell where a month's sample ends, and only rows up to there are ranked.
     """
     cols = [F.col(c) for c in raw_transactions.columns]
-    u = F.xxhash64(F.lit(seed), *cols).bitwiseAND(F.lit(2 ** 53 - 1)) / F.lit(_UNIT)
-    tagged = raw_transactions.where(F.col("id").isNotNull()).withColumn("_u", u)
-    typed = tagged.select(*clean.transaction_columns(), "_u").where(F.col("date").isNotNull())
-    ym = (F.year("date") * 12 + F.month("date")).alias("_ym")
-    typed = typed.withColumn("_ym", ym)
+
+    def uniform(*values: F.Column) -> F.Column:
+        return F.xxhash64(F.lit(seed), *values).bitwiseAND(F.lit(2 ** 53 - 1)) / F.lit(_UNIT)
+
+    tagged = raw_transactions.where(F.col("id").isNotNull()).withColumn("_u", uniform(*cols))
+    typed = (tagged.select(*clean.transaction_columns(), "_u").where(F.col("date").isNotNull())
+             .withColumn("_ym", F.year("date") * 12 + F.month("date")))
+    # Narrow cells where samples usually end, wide ones beyond, which only small months reach.
     top = 2.0 * fraction
-    typed = typed.withColumn("_bin", F.when(F.col("_u") < top,
-                                            F.floor(F.col("_u") / F.lit(top / bins)).cast("int")))
-    sizes = typed.groupBy("_ym").agg(F.count(F.lit(1)).alias("_n"))
-    hist = (typed.where(F.col("_bin").isNotNull()).groupBy("_ym", "_bin")
-            .agg(F.count(F.lit(1)).alias("_c")))
-    # At most ``bins`` rows per month: the running total is bounded by the calendar.
-    running = F.sum("_c").over(Window.partitionBy("_ym").orderBy("_bin")
-                               .rowsBetween(Window.unboundedPreceding, 0))
-    need = F.round(F.col("_n") * F.lit(fraction)).cast("bigint")
-    cuts = (hist.withColumn("_run", running).join(sizes, "_ym")
-            .where(F.col("_run") >= need)
-            .groupBy("_ym").agg(F.min("_bin").alias("_cut"), F.first(need).alias("_need")))
-    cuts = sizes.join(cuts, "_ym", "left").select(
-        "_ym", F.when(F.round(F.col("_n") * F.lit(fraction)) == 0, F.lit(-1))
-        .otherwise(F.coalesce("_cut", F.lit(bins))).alias("_cut"))
-    picked = (typed.join(F.broadcast(cuts), "_ym")
-              .where(F.col("_bin").isNotNull() & (F.col("_bin") <= F.col("_cut"))))
-    return picked.select(*clean.CLEAN_COLUMNS)
+    typed = typed.withColumn("_bin", F.when(F.col("_u") < top, F.floor(F.col("_u") / F.lit(top / bins)))
+                             .otherwise(bins + F.floor(F.col("_u") * bins)))
+    month = Window.partitionBy("_ym")
+    wanted = F.floor(F.sum("_c").over(month) * F.lit(fraction) + uniform(F.col("_ym")))
+    earlier = F.sum("_c").over(month.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1))
+    ends = (typed.groupBy("_ym", "_bin").agg(F.count(F.lit(1)).alias("_c"))
+            .select("_ym", "_bin", (wanted - F.coalesce(earlier, F.lit(0))).alias("_left"))
+            .where(F.col("_left") > 0)
+            .groupBy("_ym").agg(F.max("_bin").alias("_end"), F.max_by("_left", "_bin").alias("_left")))
+    within = F.row_number().over(Window.partitionBy("_ym", "_bin").orderBy("_u"))
+    return (typed.join(F.broadcast(ends), "_ym").where(F.col("_bin") <= F.col("_end"))
+            .withColumn("_within", within)
+            .where((F.col("_bin") < F.col("_end")) | (F.col("_within") <= F.col("_left")))
+            .select(*clean.CLEAN_COLUMNS))

@@ -18,6 +18,24 @@ def _errored() -> F.Column:
     return F.col("errors") != "N/A"
 
 
+def _partial(fact: DataFrame, *keys: str) -> DataFrame:
+    """The shared measures per surrogate keys, before dimensions are joined.
+
+    A merchant with a large share of the rows then meets its dimension as one row per group.
+    """
+    sale = F.when(~F.col("is_refund"), F.col("amount"))
+    return fact.groupBy(*keys).agg(
+        M.n().alias("total_transactions"), M.gross().alias("gross_revenue"), M.net().alias("net_revenue"),
+        M.refunds().alias("refund_count"), F.sum(sale).alias("_sales"), F.count(sale).alias("_sale_count"))
+
+
+def _total(name: str) -> F.Column:
+    """A measure of ``_partial`` over coarser groups."""
+    if name == "avg_transaction_amount":
+        return M.exact_mean(F.sum("_sales"), F.sum("_sale_count")).alias(name)
+    return F.sum(name).cast(M.SUM if name.endswith("revenue") else "bigint").alias(name)
+
+
 def finance_monthly(fact: DataFrame, d_date: DataFrame) -> DataFrame:
     """Revenue and refund rate by calendar month."""
     dates = F.broadcast(d_date.select("date_key", "year", "month", "month_name"))
@@ -35,13 +53,10 @@ def finance_monthly(fact: DataFrame, d_date: DataFrame) -> DataFrame:
 def finance_by_state(fact: DataFrame, d_merchant: DataFrame) -> DataFrame:
     """Revenue by the merchant's dimension state, 'N/A' excluded, with share of total."""
     merchants = d_merchant.select("merchant_key", "merchant_state")
-    by_state = (fact.join(merchants, "merchant_key")
+    by_state = (_partial(fact, "merchant_key").join(merchants, "merchant_key")
                 .where(F.col("merchant_state") != "N/A")
                 .groupBy("merchant_state")
-                .agg(M.n().alias("total_transactions"),
-                     M.gross().alias("gross_revenue"),
-                     M.net().alias("net_revenue"),
-                     M.refunds().alias("refund_count")))
+                .agg(*map(_total, ["total_transactions", "gross_revenue", "net_revenue", "refund_count"])))
     # One row per state: the window over the whole (small) aggregate is bounded.
     total = F.sum("net_revenue").over(Window.partitionBy())
     return (by_state.withColumn("pct_of_total_revenue", M.pct(F.col("net_revenue"), total))
@@ -172,14 +187,11 @@ def merchant_performance(fact: DataFrame, d_merchant: DataFrame, d_mcc: DataFram
     """Per merchant and category description; unknown codes form a NULL category."""
     merchants = d_merchant.select("merchant_key", "merchant_id", "merchant_city", "merchant_state")
     codes = F.broadcast(d_mcc.select("mcc_key", F.col("description").alias("category")))
-    return (fact.join(merchants, "merchant_key")
+    return (_partial(fact, "merchant_key", "mcc_key").join(merchants, "merchant_key")
             .join(codes, "mcc_key", "left")
             .groupBy("merchant_id", "merchant_city", "merchant_state", "category")
-            .agg(M.n().alias("total_transactions"),
-                 M.gross().alias("gross_revenue"),
-                 M.net().alias("net_revenue"),
-                 M.refunds().alias("refund_count"),
-                 M.avg_sale().alias("avg_transaction_amount"))
+            .agg(*map(_total, ["total_transactions", "gross_revenue", "net_revenue", "refund_count",
+                               "avg_transaction_amount"]))
             .orderBy(F.col("total_transactions").desc_nulls_first(), "merchant_id",
                      F.col("category").asc_nulls_last()))
 
@@ -205,13 +217,13 @@ def merchant_errors(fact: DataFrame, d_merchant: DataFrame) -> DataFrame:
     """Merchants with at least one errored row: count, rate and distinct error strings."""
     merchants = d_merchant.select("merchant_key", "merchant_id", "merchant_city", "merchant_state")
     err = _errored()
-    return (fact.join(merchants, "merchant_key")
-            .groupBy("merchant_id", "merchant_city", "merchant_state")
-            .agg(M.n().alias("total_transactions"),
-                 F.count_if(err).alias("error_count"),
-                 F.array_join(F.array_sort(F.collect_set(F.when(err, F.col("errors")))), ", ")
-                 .alias("error_types"))
-            .where(F.col("error_count") > 0)
+    per_key = (fact.groupBy("merchant_key")
+               .agg(M.n().alias("total_transactions"),
+                    F.count_if(err).alias("error_count"),
+                    F.array_join(F.array_sort(F.collect_set(F.when(err, F.col("errors")))), ", ")
+                    .alias("error_types"))
+               .where(F.col("error_count") > 0))
+    return (per_key.join(merchants, "merchant_key")
             .select("merchant_id", "merchant_city", "merchant_state", "total_transactions",
                     "error_count",
                     M.pct(F.col("error_count"), F.col("total_transactions")).alias("error_rate_pct"),
@@ -222,13 +234,10 @@ def merchant_errors(fact: DataFrame, d_merchant: DataFrame) -> DataFrame:
 def revenue_by_geography(fact: DataFrame, d_merchant: DataFrame) -> DataFrame:
     """Revenue by the merchant's dimension state and city, 'N/A' states excluded."""
     merchants = d_merchant.select("merchant_key", "merchant_state", "merchant_city")
-    return (fact.join(merchants, "merchant_key")
+    return (_partial(fact, "merchant_key").join(merchants, "merchant_key")
             .where(F.col("merchant_state") != "N/A")
             .groupBy("merchant_state", "merchant_city")
-            .agg(M.n().alias("total_transactions"),
-                 M.gross().alias("gross_revenue"),
-                 M.net().alias("net_revenue"),
-                 M.avg_sale().alias("avg_transaction_amount"),
-                 M.refunds().alias("refund_count"))
+            .agg(*map(_total, ["total_transactions", "gross_revenue", "net_revenue",
+                               "avg_transaction_amount", "refund_count"]))
             .orderBy(F.col("net_revenue").desc_nulls_first(), "merchant_state",
                      F.col("merchant_city").asc_nulls_last()))

@@ -16,17 +16,6 @@ from paystar.functions.dates import day_name, iso_weekday, month_name
 from paystar.operators.tables import calendar, dense_key, most_frequent
 
 
-def date_bounds(transactions: DataFrame) -> DataFrame:
-    """First and last non-NULL transaction day, day count and rows in between."""
-    return transactions.agg(
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-    ).select(
-        "first_date", "last_date",
-        (F.datediff("last_date", "first_date") + 1).cast("int").alias("days"),
-    )
-
-
 def dim_date(transactions: DataFrame) -> DataFrame:
     """Every day from the first to the last transaction day, idle days included."""
     days = calendar(F.min("date"), F.max("date"), transactions.select("date"))

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paystar.sources.schemas import EXTRACT_NAMES, raw_schema
 
@@ -18,20 +19,30 @@ def read_extract(spark: SparkSession, source_dir: str, entity: str,
                  fmt: str = "parquet") -> DataFrame:
     """Read one extract with its all-text schema; no type inference.
 
-    Parquet columns are bound by name and must carry the declared types, so a
-    file whose layout differs from the schema fails at the scan. CSV files bind
-    by position, keep quoted empty text apart from an unquoted empty field
-    (NULL), decode doubled quotes and fail on ragged rows.
+    A Parquet file must have exactly the declared columns and types. CSV files hold the
+    business columns, bound by position; they keep quoted empty text apart from an unquoted
+    empty field (NULL), decode doubled quotes and fail on ragged rows. Their order columns
+    come from the file: the place of a row, or for transactions the file's name and time.
     """
-    schema = raw_schema(entity)
     path = extract_path(source_dir, entity, fmt)
     if fmt == "parquet":
+        schema = raw_schema(entity)
+        check_layout(spark.read.parquet(path).schema, schema, path)
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return read_csv(spark, path, schema)
+        return with_file_order(read_csv(spark, path, raw_schema(entity, with_order=False)), entity)
     raise ValueError(f"unknown extract format {fmt!r}")
 
 
+def check_layout(found: StructType, expected: StructType, path: str) -> None:
+    """Raise ValueError unless both schemas have the same columns and types, in any order."""
+    have = {(f.name, f.dataType.simpleString()) for f in found}
+    want = {(f.name, f.dataType.simpleString()) for f in expected}
+    if have != want:
+        raise ValueError(f"{path} does not match its schema: missing {sorted(want - have)}, "
+                         f"unexpected {sorted(have - want)}")
+
+
 def read_csv(spark: SparkSession, path: str, schema, multi_line: bool = False) -> DataFrame:
     """Strict CSV scan: header skipped, columns by position, FAILFAST on bad rows."""
     return (
@@ -44,22 +55,15 @@ def read_csv(spark: SparkSession, path: str, schema, multi_line: bool = False) -
         .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .option("multiLine", multi_line)
-        .option("enforceSchema", False)
         .csv(path)
     )
 
 
-def with_scan_order(df: DataFrame, name: str = "scan_order") -> DataFrame:
-    """Attach the file order of a scanned file as a sortable struct.
-
-    For sources without an order column: file path, split start and a
-    monotonically increasing id taken at the scan, before any shuffle.
-    """
-    return df.withColumn(
-        name,
-        F.struct(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("pos"),
-        ),
-    )
+def with_file_order(rows: DataFrame, entity: str) -> DataFrame:
+    """Add the order columns of ``entity`` to rows scanned from text files."""
+    if entity == "transactions":
+        return rows.select("*", F.col("_metadata.file_name").alias("src_file"),
+                           F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"))
+    # A row takes at least one byte, so a split's rows stay below the next split's start.
+    in_task = F.monotonically_increasing_id().bitwiseAND(F.lit(2 ** 33 - 1))
+    return rows.select("*", (F.col("_metadata.file_block_start") + in_task).alias("src_row"))

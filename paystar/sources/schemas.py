@@ -63,23 +63,3 @@ def raw_schema(entity: str, with_order: bool = True) -> T.StructType:
     if with_order:
         fields += ORDER_FIELDS[entity]
     return T.StructType(fields)
-
-
-def _dec() -> T.DecimalType:
-    return T.DecimalType(18, 2)
-
-
-CLEAN_TRANSACTIONS = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("date", T.DateType()),
-    T.StructField("client_id", T.IntegerType()),
-    T.StructField("card_id", T.IntegerType()),
-    T.StructField("amount", _dec()),
-    T.StructField("use_chip", _S),
-    T.StructField("merchant_id", T.IntegerType()),
-    T.StructField("merchant_city", _S),
-    T.StructField("merchant_state", _S),
-    T.StructField("zip", _S),
-    T.StructField("mcc", T.IntegerType()),
-    T.StructField("errors", _S),
-])

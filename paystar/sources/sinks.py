@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +11,6 @@ from pyspark.sql import types as T
 log = logging.getLogger("paystar")
 
 
-def table_path(root: str, layer: str, name: str) -> str:
-    return os.path.join(root, layer, name)
-
-
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` with ``df`` (Parquet, overwrite).
 

@@ -38,6 +38,22 @@ def test_parquet_with_other_layout_fails(spark, tmp_dir):
         read_extract(spark, tmp_dir, "mcc").collect()
 
 
+def test_missing_and_extra_columns_fail(spark, tmp_dir):
+    spark.createDataFrame([], raw_schema("mcc")).drop("notes").selectExpr("*", "'' as other") \
+        .write.parquet(os.path.join(tmp_dir, "mcc_extract.parquet"))
+    with pytest.raises(ValueError, match="missing.*notes.*unexpected.*other"):
+        read_extract(spark, tmp_dir, "mcc")
+
+
+def test_csv_binds_by_position_and_keeps_file_order(spark, tmp_dir):
+    # Made-up category file whose header names differ from the schema's.
+    with open(os.path.join(tmp_dir, "mcc_extract.csv"), "w", encoding="utf-8") as f:
+        f.write("mcc,text,remark,team\n5812,dining,,a\n5411,grocery,,b\n5411,Grocery,,c\n")
+    rows = read_extract(spark, tmp_dir, "mcc", "csv").orderBy("src_row").collect()
+    assert [(r.code, r.updated_by) for r in rows] == [("5812", "a"), ("5411", "b"), ("5411", "c")]
+    assert len({r.src_row for r in rows}) == 3
+
+
 def test_landing_replaces_and_counts(spark, tmp_dir):
     from builders import card, mcc, txn, user, write_extracts
     from paystar import queries
