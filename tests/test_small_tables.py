@@ -3,9 +3,11 @@
 import datetime as dt
 from decimal import Decimal
 
+from builders import txn
 from paystar.plans.analytics import weekday_revenue
-from paystar.plans.approx import approx_amount_quantiles_by_category
+from paystar.plans.approx import approx_amount_quantiles_by_category, stratified_sample_by_month
 from paystar.plans.quality import transaction_date_bounds, vocabulary_mapping_counts
+from paystar.sources.schemas import raw_schema
 
 
 def test_vocabulary_matches(spark):
@@ -41,3 +43,12 @@ def test_quantiles_are_nearest_ranks(spark):
     df = spark.createDataFrame(rows, "mcc string, amount decimal(18,2)")
     got = {r.mcc: (r.sales, r.p50, r.p90, r.p99) for r in approx_amount_quantiles_by_category(df).collect()}
     assert got == {"a": (2000, 1000, 1800, 1980), "b": (1, 7, 7, 7)}
+
+
+def test_small_months_are_sampled_too(spark):
+    schema = raw_schema("transactions")
+    rows = [txn(str(100 * m + i), date=f"{2010 + m // 12}-{m % 12 + 1:02d}-0{i + 1} 10:00:00") for m in range(60) for i in range(4)]
+    df = spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
+    months = [(r.date.year, r.date.month) for r in stratified_sample_by_month(df, 0.1).collect()]
+    assert len(months) == len(set(months))
+    assert 10 <= len(months) <= 40  # 24 expected
