@@ -33,13 +33,16 @@ def _bags(windows: int):
 
 
 def learn(examples: DataFrame, text: str = "text", label: str = "toxic", most: int = TRAINING_DOCS) -> Network | None:
-    """Train on at most ``most`` labelled rows (label 0 or 1), picked by a hash of their texts.
+    """Train on at most ``most`` distinct labelled texts (label 0 or 1), picked by their hash.
 
     Of each text, up to TRAINING_WINDOWS windows spread over its whole length take part. Null
     labels are left out and null texts are empty. Without rows of both labels there is no model.
     """
     rows = examples.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary").alias("body"), F.col(f"`{label}`").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    sample = rows.select("toxic", "body", F.xxhash64("body").alias("h")).orderBy("h", "toxic").limit(most).select("body", "toxic")
+    hashed = rows.select("toxic", "body", F.xxhash64("body").alias("h"))
+    # Copies share a hash and count once, so that one text with many copies can't fill the sample.
+    picked = hashed.select("h", "toxic").distinct().orderBy("h", "toxic").limit(most)
+    sample = hashed.join(F.broadcast(picked), ["h", "toxic"]).groupBy("h", "toxic").agg(F.first("body").alias("body")).select("body", "toxic")
     found = sample.mapInArrow(_bags(TRAINING_WINDOWS), "bag array<binary>, toxic int").distinct().collect()
     found.sort(key=lambda r: (r.bag, r.toxic))
     labels = np.array([r.toxic for r in found], np.int64)

@@ -47,3 +47,10 @@ def test_learns_and_handles_odd_rows(spark, rng):
     scores = [r.score for r in score_toxicity(odd, net).orderBy("score").collect()]
     assert len(scores) == 6 and all(s < 0.5 for s in scores[:4]) and all(s >= 0.5 for s in scores[4:])
     assert learn(df.limit(0)) is None and score_toxicity(df.limit(0), net).count() == 0 and score_toxicity(odd, None).count() == 6
+
+
+def test_copies_count_once(spark):
+    texts = spark.createDataFrame([(f"w{i} w{i + 1} " + "blorp" * (i % 2), i % 2) for i in range(60)], "text string, toxic int")  # made-up words
+    first = texts.orderBy(F.xxhash64(F.col("text").cast("binary"))).limit(1)
+    copies = first.crossJoin(spark.range(100)).select("text", "toxic")
+    assert learn(texts.unionAll(copies), most=60) is not None
