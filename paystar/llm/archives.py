@@ -64,6 +64,10 @@ def _record(value: Column) -> dict[str, Column]:
     }
 
 
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(F.col(text).cast("binary"), 256))
+
+
 FIELDS = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest"]
 
 
@@ -93,10 +97,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Files are split among tasks at any byte. Content after a broken link of the chain is left
     out; an empty folder of archives gives an empty result.
     """
-    pieces = (spark.read.option("lineSep", MAGIC).text(path)
-              .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row")))
+    texts = spark.read.option("lineSep", MAGIC).text(path)
+    pieces = texts.select("value", _digest("value").alias("piece"), F.col("_metadata.file_path").alias("file"),
+                          F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"))
     size = F.octet_length("value").cast("long") + len(MAGIC)
-    found = stored(pieces.select("file", "split", "row", size.alias("size"), *[c.alias(k) for k, c in _record(F.col("value")).items()]), "candidates")
+    found = stored(pieces.select("file", "split", "row", "piece", size.alias("size"), *[c.alias(k) for k, c in _record(F.col("value")).items()]), "candidates")
     # Offsets: sizes summed inside a split, after those of the file's earlier splits.
     splits = found.groupBy("file", "split").agg(F.sum("size").alias("size"))
     before = lambda *keys: Window.partitionBy("file", *keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
@@ -120,9 +125,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     whole = kept.where("linked and whole").select(*FIELDS)
 
     cut = kept.where("linked and not whole").select("file", F.col("at").alias("begin"))
-    parts = (kept.where("at < owner.next").select("file", "split", "row", "at", F.col("owner.at").alias("begin"))
-             .join(cut, ["file", "begin"]))
-    joined = (pieces.join(parts, ["file", "split", "row"]).groupBy("file", "begin")
+    parts = stored(kept.where("at < owner.next").select("file", "piece", "at", F.col("owner.at").alias("begin"))
+                   .join(cut, ["file", "begin"]), "parts")
+    # Splits may differ when the files are read again, so pieces are found by their content.
+    again = (texts.select("value", _digest("value").alias("piece")).join(parts.select("piece").distinct(), "piece", "left_semi")
+             .groupBy("piece").agg(F.first("value").alias("value")))
+    joined = (again.join(parts, "piece").groupBy("file", "begin")
               .agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("parts"))
               .select(F.array_join("parts.value", MAGIC).alias("value")))
     return whole.unionByName(joined.select(*[c.alias(k) for k, c in _record(F.col("value")).items() if k in FIELDS]).select(*FIELDS))

@@ -38,3 +38,17 @@ def test_round_trip(spark, rng, tmp_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     write_archives(pages.limit(0), f"{tmp_dir}/none")
     assert read_archives(spark, f"{tmp_dir}/none").count() == 0
+
+
+def test_splits_may_change_between_reads(spark, tmp_dir):
+    rows = [(i, "u", f"{i} " + RECORD * (i % 4) + "z" * 500, None) for i in range(200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, record_type string")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        write_archives(pages.repartition(2), f"{tmp_dir}/a")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+        records = read_archives(spark, f"{tmp_dir}/a").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "7001")
+        assert sorted(map(tuple, records.collect()), key=str) == expected(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
