@@ -56,17 +56,17 @@ def _is_aside(name: str, attributes: str) -> bool:
     return not words.isdisjoint(COMMENT_WORDS if name in ("article", "main") else ASIDE_WORDS) or bool(HIDDEN.search(attributes))
 
 
-def parse(html: str) -> tuple[list[tuple[int, str, bool]], Counter]:
-    """Text blocks outside marked elements, as (path, text, inside an article), and how often each path occurs."""
+def parse(html: str) -> tuple[list[tuple[int, str]], Counter]:
+    """Text blocks outside marked elements, as (path, text), and how often each path occurs."""
     blocks, seen, parts = [], Counter(), []
     stack: list[tuple[str, int]] = []
-    path, article, at, skip, depth = 0, 0, 0, "", 0
+    path, at, skip, depth = 0, 0, "", 0
 
     def close_block() -> None:
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                blocks.append((path, text, article > 0))
+                blocks.append((path, text))
             parts.clear()
 
     size = len(html)
@@ -104,7 +104,6 @@ def parse(html: str) -> tuple[list[tuple[int, str, bool]], Counter]:
         if closing or name in ("p", "li", "tr", "td", "dt", "dd", "option") and stack and stack[-1][0] == name:
             open_at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if open_at is not None:
-                article -= sum(x in ("article", "main") for x, _ in stack[open_at:])
                 path = stack[open_at][1]
                 del stack[open_at:]
             if closing:
@@ -113,7 +112,6 @@ def parse(html: str) -> tuple[list[tuple[int, str, bool]], Counter]:
             skip, depth = name, 1
             continue
         stack.append((name, path))
-        article += name in ("article", "main")
         path = xxhash.xxh64_intdigest(f"{path} {name} {_marks(tag[3]) if tag[3] else ''}") >> 1
         seen[path] += 1
     close_block()
@@ -125,10 +123,9 @@ def text_token(path: int, text: str) -> int:
 
 
 def main_text(html: str, template: frozenset[int] | set[int]) -> str:
-    """The blocks of a page that vary on its host; only those in its articles if it has any."""
+    """The blocks of a page that vary on its host, inside its articles and beside them."""
     blocks, _ = parse(html)
-    inside = [text for _, text, article in blocks if article]
-    return "\n".join(inside or [text for path, text, _ in blocks if text_token(path, text) not in template])
+    return "\n".join(text for path, text in blocks if text_token(path, text) not in template)
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +134,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hosts, paths, tokens, marks = [], [], [], []
         for host, page, html in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html")), strict=True):
             blocks, seen = parse(html)
-            texts = Counter((path, text_token(path, text)) for path, text, article in blocks if not article)
+            texts = Counter((path, text_token(path, text)) for path, text in blocks)
             for path, token, n in [*((p, p, n) for p, n in seen.items()), *((p, t, n) for (p, t), n in texts.items())]:
                 hosts.append(host)
                 paths.append(path)

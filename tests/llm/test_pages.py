@@ -30,3 +30,10 @@ def test_template_texts_go_and_slots_stay(spark):
     assert got[20] == "Site of wonders\nstory 1\nshared line\npage 1"
     assert got[21].startswith("Site") and got[22] == "" and got[33] == "same everywhere"
     assert extract_main_text(pages).count() == len(rows) and extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_template_decides_beside_and_inside_articles(spark):
+    page = lambda i: f"<body><article><h2>Teaser {i}</h2><div>Terms of the site</div></article><div><p>story {i}</p><p>its end {i}</p></div></body>"
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", page(i)) for i in range(9)], "page_id long, url string, html string")
+    got = {r.page.page_id: r.main_text for r in extract_main_text(pages).collect()}
+    assert got == {i: f"Teaser {i}\nstory {i}\nits end {i}" for i in range(9)}
