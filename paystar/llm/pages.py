@@ -5,7 +5,8 @@ same occurrence vector over a host's pages, that is the same count on every page
 equivalence class. A text in the class of its own enclosing element never varies where that
 element occurs, so both nest in the host's template; texts that vary are slots. The main
 text is what the slots hold, less those in elements that are marked as menus, notices and
-the like.
+the like. Words in class, id and role are weak marks: they don't count against an element
+that holds most of the page's varying text.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -33,7 +35,7 @@ PART = re.compile(r"[a-z]+")
 RAW = frozenset("script style title textarea noscript template svg iframe".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var".split())
-#: Elements that hold no article text, by name and by words in class, id or role.
+#: Elements that hold no article text, by name and, less surely, by words in class, id or role.
 ASIDE = frozenset("nav header footer aside form button select dialog menu head".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertisements adsbygoogle sponsor sponsored promo promotion banner nav navbar navigation menu breadcrumb "
@@ -48,25 +50,49 @@ def _marks(attributes: str) -> str:
 
 
 def _is_aside(name: str, attributes: str) -> bool:
-    if name in ASIDE:
-        return True
+    return name in ASIDE or bool(attributes) and name not in ("html", "body") and bool(HIDDEN.search(attributes))
+
+
+class Mark(NamedTuple):
+    """An element with a word of ASIDE_WORDS; ``whole`` if that is a full name ("sidebar"), not a part ("has-sidebar")."""
+
+    number: int
+    whole: bool
+
+
+class Block(NamedTuple):
+    """A text, the marked elements around it, and how many of them lie outside its article."""
+
+    path: int
+    text: str
+    around: tuple[Mark, ...]
+    outside: int
+    article: bool
+
+
+def _weak_mark(name: str, attributes: str) -> bool | None:
+    """Whether a full name marks the element; None if no word does."""
     if not attributes or name in ("html", "body"):
-        return False
-    words = set(_marks(attributes).split())
-    return not words.isdisjoint(COMMENT_WORDS if name in ("article", "main") else ASIDE_WORDS) or bool(HIDDEN.search(attributes))
+        return None
+    words = COMMENT_WORDS if name in ("article", "main") else ASIDE_WORDS
+    if words.isdisjoint(_marks(attributes).split()):
+        return None
+    return any(x in words for m in MARKS.finditer(attributes) for x in (m[1] or m[2] or m[3] or "").lower().split())
 
 
-def parse(html: str) -> tuple[list[tuple[int, str]], Counter]:
-    """Text blocks outside marked elements, as (path, text), and how often each path occurs."""
+def parse(html: str) -> tuple[list[Block], Counter]:
+    """Text blocks outside menus, forms, hidden elements and the like, and how often each path occurs."""
     blocks, seen, parts = [], Counter(), []
-    stack: list[tuple[str, int]] = []
-    path, at, skip, depth = 0, 0, "", 0
+    #: Open elements, each with the state to return to after it.
+    stack: list[tuple[str, tuple[int, tuple[Mark, ...], int, bool]]] = []
+    path, around, outside, article = 0, (), 0, False
+    inline, at, skip, depth, marked = Counter(), 0, "", 0, 0
 
     def close_block() -> None:
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                blocks.append((path, text))
+                blocks.append(Block(path, text, around, outside, article))
             parts.clear()
 
     size = len(html)
@@ -84,16 +110,18 @@ def parse(html: str) -> tuple[list[tuple[int, str]], Counter]:
             end = re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.IGNORECASE).search(html, at)
             at = end.end() if end else size
             continue
+        weak = None if closing else _weak_mark(name, tag[3])
         if skip:
             if name == skip:
                 depth += -1 if closing else 1
-            elif name in ("article", "main") and not closing and not _is_aside(name, tag[3]):
+            elif name in ("article", "main") and not closing and weak is None and not _is_aside(name, tag[3]):
                 depth = 0  # an element left open before the article
             if depth > 0 or closing:
                 skip = skip if depth > 0 else ""
                 continue
             skip = ""
-        if name in INLINE and (closing or not _is_aside(name, tag[3])):
+        # Inline elements only matter if marked; those of the same name inside are then counted too.
+        if name in INLINE and not inline[name] and (closing or weak is None and not _is_aside(name, tag[3])):
             continue
         if name in VOID:
             parts.append(" ")
@@ -104,20 +132,47 @@ def parse(html: str) -> tuple[list[tuple[int, str]], Counter]:
         if closing or name in ("p", "li", "tr", "td", "dt", "dd", "option") and stack and stack[-1][0] == name:
             open_at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             if open_at is not None:
-                path = stack[open_at][1]
+                path, around, outside, article = stack[open_at][1]
+                inline.subtract(x for x, _ in stack[open_at:] if x in INLINE)
                 del stack[open_at:]
             if closing:
                 continue
         if _is_aside(name, tag[3]):
             skip, depth = name, 1
             continue
-        stack.append((name, path))
+        stack.append((name, (path, around, outside, article)))
+        inline[name] += name in INLINE
+        if weak is not None:
+            marked += 1
+            around = (*around, Mark(marked, weak))
+        elif name in ("article", "main"):
+            outside, article = len(around), True
         path = xxhash.xxh64_intdigest(f"{path} {name} {_marks(tag[3]) if tag[3] else ''}") >> 1
         seen[path] += 1
     close_block()
     return blocks, seen
 
 
+def _main_blocks(blocks: list[Block]) -> list[Block]:
+    """Varying blocks less those in marked elements, unless such an element holds most of the text.
+
+    An element marked by a full name also goes if an article has text outside it, and text of
+    an article inside it doesn't count as its own.
+    """
+    if not any(b.around for b in blocks):
+        return blocks
+    held, articles, total, in_articles = Counter(), Counter(), 0, 0
+    for b in blocks:
+        total += len(b.text)
+        in_articles += len(b.text) * b.article
+        for i, mark in enumerate(b.around):
+            if not mark.whole or i >= b.outside:
+                held[mark] += len(b.text)
+                articles[mark] += len(b.text) * b.article
+    stays = {m for m, n in held.items() if 2 * n > total and (not m.whole or articles[m] == in_articles)}
+    return [b for b in blocks if stays.issuperset(b.around[b.outside:])]
+
+
 def text_token(path: int, text: str) -> int:
     return xxhash.xxh64_intdigest(text, path) >> 1
 
@@ -125,7 +180,7 @@ def text_token(path: int, text: str) -> int:
 def main_text(html: str, template: frozenset[int] | set[int]) -> str:
     """The blocks of a page that vary on its host, inside its articles and beside them."""
     blocks, _ = parse(html)
-    return "\n".join(text for path, text in blocks if text_token(path, text) not in template)
+    return "\n".join(b.text for b in _main_blocks([b for b in blocks if text_token(b.path, b.text) not in template]))
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +189,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hosts, paths, tokens, marks = [], [], [], []
         for host, page, html in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html")), strict=True):
             blocks, seen = parse(html)
-            texts = Counter((path, text_token(path, text)) for path, text in blocks)
+            texts = Counter((b.path, text_token(b.path, b.text)) for b in blocks)
             for path, token, n in [*((p, p, n) for p, n in seen.items()), *((p, t, n) for (p, t), n in texts.items())]:
                 hosts.append(host)
                 paths.append(path)

@@ -37,3 +37,14 @@ def test_template_decides_beside_and_inside_articles(spark):
     pages = spark.createDataFrame([(i, f"http://a.example/{i}", page(i)) for i in range(9)], "page_id long, url string, html string")
     got = {r.page.page_id: r.main_text for r in extract_main_text(pages).collect()}
     assert got == {i: f"Teaser {i}\nstory {i}\nits end {i}" for i in range(9)}
+
+
+def test_marked_elements_with_most_of_the_text_stay():
+    story = "<p>A long story of many words.</p><p>And <b>its</b> end.</p>"
+    text = "A long story of many words.\nAnd its end."
+    for wrapper in ('div class="content has-sidebar"', "div id=search-result", 'div class="search"', 'span class="share-text"'):
+        name = wrapper.split()[0]
+        assert main_text(f"<{wrapper}>{story}<div class=ad>buy</div></{name}><div class=sidebar>side</div>", set()) == text
+    assert main_text(f'<article>Teaser</article><div class="has-sidebar">{story}</div>', set()) == f"Teaser\n{text}"
+    assert main_text(f"<div class=ad>{story}</div><article><p>short</p></article>", set()) == "short"
+    assert main_text(f"<article><p>short</p><div id=comments>{story}</div></article>", set()) == "short"
