@@ -1,11 +1,10 @@
 """Removal of passages that occur more than once in a corpus.
 
-Relative Lempel-Ziv parsing over a distributed reference: the corpus is its own
-reference, cut into blocks at content-defined anchors and indexed by anchor. Every
-document is factored against the blocks that its own anchors name, which are all the
-blocks that can hold one of its windows. A block that recurs whole is one long factor;
-where a copy begins or ends, a block recurs only in part, and only at such factor
-boundaries single windows are compared.
+The corpus is cut into blocks at content-defined anchors and indexed by anchor. Every
+document is compared with the blocks that its own anchors name, which are all the
+blocks that can hold one of its windows. Blocks that recur whole are found by one hash;
+where a copy begins or ends, a block recurs only in part, and only there single windows
+are compared.
 """
 
 from __future__ import annotations
