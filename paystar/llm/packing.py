@@ -1,7 +1,8 @@
 """Batches of documents with little padding.
 
-The histogram of all lengths decides, by dynamic programming, which padded lengths waste
-the fewest tokens. Inside each bucket documents are numbered and cut into batches that
+A histogram of all lengths decides, by dynamic programming, which padded lengths waste
+the fewest tokens. Its cells are exact for short texts and narrow ranges for longer ones, so
+the limits are near-optimal. Inside each bucket documents are numbered and cut into batches that
 stay within a token budget.
 """
 
