@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import AS_OF, data_root
+from settings import AS_OF, data_root
 from oracle import duck
 from paystar import Warehouse
 from paystar import queries as q

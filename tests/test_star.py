@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from builders import card, mcc, txn, user, write_extracts
-from conftest import AS_OF
+from settings import AS_OF
 from paystar import Warehouse
 from paystar.plans import analytics as A
 
