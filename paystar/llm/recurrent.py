@@ -160,8 +160,8 @@ class Scorer:
         return np.concatenate(out), first
 
 
-def train(bags: list[list[list[bytes]]], labels: np.ndarray, updates: int = 300, batch: int = 128, rate: float = 0.02, seed: int = 0) -> Network:
-    """Fit a network to labelled texts, each given as a bag of windows (lists of words).
+def train(texts: list[list[bytes]], labels: np.ndarray, updates: int = 300, batch: int = 128, rate: float = 0.02, seed: int = 0) -> Network:
+    """Fit a network to labelled texts, given as lists of words.
 
     A text is as toxic as its worst window, so every epoch learns from the window of each
     text that the network finds worst, and from another one of each clean text. Epochs go on
@@ -169,8 +169,8 @@ def train(bags: list[list[list[bytes]]], labels: np.ndarray, updates: int = 300,
     """
     rng = np.random.default_rng(seed)
     uses = [Counter(), Counter()]
-    for bag, label in zip(bags, labels, strict=True):
-        uses[label].update({bare(w) for window in bag for w in window})
+    for text, label in zip(texts, labels.tolist(), strict=True):
+        uses[label].update({bare(w) for w in text})
     known = sorted(w for w in uses[0] | uses[1] if uses[0][w] + uses[1][w] > 2)
     network = Network.fresh({w: i for i, w in enumerate(known, 1)}, seed)
     weights, n = network.weights, np.bincount(labels, minlength=2)
@@ -179,25 +179,27 @@ def train(bags: list[list[list[bytes]]], labels: np.ndarray, updates: int = 300,
     lean = np.array([np.log((uses[1][w] / n[1] + 5 / n.sum()) / (uses[0][w] / n[0] + 5 / n.sum())) for w in known], np.float32)
     weights["word"][1:, 0] += np.clip(lean, -1, 6) / 3
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in weights.items()}
-    owner = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
-    windows = [w for b in bags for w in b]
-    score = dict(zip(known, lean))
-    found = np.array([max([score.get(bare(w), 0) for w in window], default=0) for window in windows])
+    per_text = [window_starts(len(t)) for t in texts]
+    owner, starts = np.repeat(np.arange(len(texts)), [len(p) for p in per_text]), np.concatenate([np.array(p) for p in per_text])
+    window = lambda i: texts[owner[i]][starts[i]:starts[i] + WINDOW_WORDS]
+    score = dict(zip(known, lean.tolist()))
+    found = np.array([max([score.get(bare(w), 0) for w in window(i)], default=0) for i in range(len(owner))])
     prior, step = {k: weights[k].copy() for k in ("word", "char")}, 0
     while step < updates:
         if step:
-            found, _ = Scorer(network).logits(windows)
+            scorer = Scorer(network)
+            found = np.concatenate([scorer.logits(texts[a:a + 256])[0] for a in range(0, len(texts), 256)])
         order = np.lexsort((-found, owner))
         worst = order[np.concatenate(([True], np.diff(owner[order]) > 0))]
-        other = rng.permutation(len(windows))[: len(bags) // 2]
+        other = rng.permutation(len(owner))[: len(texts) // 2]
         chosen = rng.permutation(np.concatenate((worst, other[labels[owner[other]] == 0])))
         for a in range(0, len(chosen), batch):
-            part = [windows[i] for i in chosen[a:a + batch]]
-            words = list({w for window in part for w in window}) or [b"?"]
+            part = [window(i) for i in chosen[a:a + batch]]
+            words = list({w for row in part for w in row}) or [b"?"]
             number = {w: i for i, w in enumerate(words)}
             length = max(1, max(map(len, part)))
-            at = np.array([[number[w] for w in window] + [0] * (length - len(window)) for window in part]).T
-            real = (np.arange(length)[:, None] < np.array([len(window) for window in part]))[..., None].astype(np.float32)
+            at = np.array([[number[w] for w in row] + [0] * (length - len(row)) for row in part]).T
+            real = (np.arange(length)[:, None] < np.array([len(row) for row in part]))[..., None].astype(np.float32)
             vectors, target = network.vectors(words), labels[owner[chosen[a:a + batch]]]
             grads, d_x = network.gradients((vectors @ weights["input"] + weights["bias"])[at], real, lambda z: (_sigmoid(z) - target) / len(target))
             d_rows = np.zeros((len(words), 6 * WIDTH), np.float32)

@@ -10,45 +10,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paystar.llm.recurrent import WINDOW_WORDS, Network, Scorer, train, window_starts
+from paystar.llm.recurrent import Network, Scorer, train
 from paystar.llm.words import chunks
 
-#: Labelled documents to learn from at most, and windows of each.
+#: Labelled texts to learn from at most, and their bytes in all, which bounds the memory of training.
 TRAINING_DOCS = 6000
-TRAINING_WINDOWS = 8
+TRAINING_BYTES = 32 << 20
 
 
-def _bags(windows: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Evenly spread windows of each text."""
-        for batch in batches:
-            bags = []
-            for text in batch.column("body").to_pylist():
-                words = text.lower().split()
-                starts = window_starts(len(words))
-                chosen = starts if len(starts) <= windows else [starts[i * len(starts) // windows] for i in range(windows)]
-                bags.append([b" ".join(words[s:s + WINDOW_WORDS]) for s in chosen])
-            yield pa.RecordBatch.from_arrays([pa.array(bags, pa.list_(pa.binary())), batch.column("toxic")], names=["bag", "toxic"])
-    return run
-
-
-def learn(examples: DataFrame, text: str = "text", label: str = "toxic", most: int = TRAINING_DOCS) -> Network | None:
-    """Train on at most ``most`` distinct labelled texts (label 0 or 1), picked by their hash.
+def learn(docs: DataFrame, labels: DataFrame | None = None, key: str = "doc_id", text: str = "text", label: str = "toxic",
+          most: int = TRAINING_DOCS, most_bytes: int = TRAINING_BYTES) -> Network | None:
+    """Train on at most ``most`` distinct labelled texts (label 0 or 1) of ``most_bytes`` together, picked by their hash.
 
-    Of each text, up to TRAINING_WINDOWS windows spread over its whole length take part. Null
-    labels are left out and null texts are empty. Without rows of both labels there is no model.
+    Labels stand in ``docs`` or, by ``key``, in a table of their own. All windows of the picked
+    texts take part; a text that no longer fits makes room for later ones. Copies count once.
+    Null labels are left out and null texts are empty. Without texts of both labels there is no
+    model. Only hashes meet the labels, so texts aren't shuffled.
     """
-    rows = examples.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary").alias("body"), F.col(f"`{label}`").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    hashed = rows.select("toxic", "body", F.xxhash64("body").alias("h"))
-    # Copies share a hash and count once, so that one text with many copies can't fill the sample.
-    picked = hashed.select("h", "toxic").distinct().orderBy("h", "toxic").limit(most)
-    sample = hashed.join(F.broadcast(picked), ["h", "toxic"]).groupBy("h", "toxic").agg(F.first("body").alias("body")).select("body", "toxic")
-    found = sample.mapInArrow(_bags(TRAINING_WINDOWS), "bag array<binary>, toxic int").distinct().collect()
-    found.sort(key=lambda r: (r.bag, r.toxic))
-    labels = np.array([r.toxic for r in found], np.int64)
-    if len(set(labels.tolist())) < 2:
+    body = F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary")
+    marks = [F.xxhash64(body).alias("h"), F.octet_length(body).alias("size")]
+    toxic = F.col(f"`{label}`").cast("int").alias("toxic")
+    if labels is None:
+        marked = docs.select(*marks, toxic)
+    else:
+        marked = docs.select(F.col(f"`{key}`").alias("key"), *marks).join(labels.select(F.col(f"`{key}`").alias("key"), toxic), "key")
+    picked, left = [], most_bytes
+    for r in marked.where("toxic in (0, 1)").select("h", "toxic", "size").distinct().orderBy("h", "toxic").limit(most).collect():
+        if r.size <= left:
+            picked.append((r.h, r.toxic))
+            left -= r.size
+    if len({toxic for _, toxic in picked}) < 2:
         return None
-    return train([[bytes(w).split() for w in r.bag] for r in found], labels)
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(picked, "h long, toxic int"))
+    found = docs.select(body.alias("body"), marks[0]).join(wanted, "h").groupBy("h", "toxic").agg(F.first("body").alias("body")).orderBy("h", "toxic").toArrow()
+    same: dict[bytes, bytes] = {}
+    texts = [[same.setdefault(w, w) for w in t.as_py().lower().split()] for t in found.column("body")]
+    return train(texts, found.column("toxic").to_numpy())
 
 
 def _scores(shared):
@@ -85,7 +82,7 @@ def held_out() -> Column:
 def learn_from_labels(spark: SparkSession, source: str) -> Network | None:
     """The model of a folder's labelled documents, less the held-out ones."""
     labels = spark.read.parquet(f"{source}/labels.parquet").select("doc_id", "toxic").where(~held_out())
-    return learn(spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text").join(labels, "doc_id"))
+    return learn(spark.read.parquet(f"{source}/documents.parquet"), labels)
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
