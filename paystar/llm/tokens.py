@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,30 +36,58 @@ class Encoder:
 
     def __init__(self, tokenizer: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use all cores
-        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.whole = Tokenizer.from_str(tokenizer)
+        # A special token is cut out before all else, so it can stand between words that are encoded together.
+        special = [(i, t) for i, t in self.whole.get_added_tokens_decoder().items() if t.special and not (t.lstrip or t.rstrip or t.single_word or t.normalized)]
+        self.mark, self.between = (special[0][0], special[0][1].content.encode()) if special else (None, b"")
+        # Words of plain letters need no other step than lower case, if the vocabulary's own words show it.
+        self.letters = Tokenizer(self.whole.model)
+        self.letters.add_special_tokens([t for _, t in special])
+        known = [w.encode().title() for w in sorted(self.whole.get_vocab())[:20_000] if w.isascii() and w.isalpha()]
+        self.short_cut = all(map(np.array_equal, self._encode(self.whole, known), self._encode(self.letters, [w.lower() for w in known])))
         self._forget()
 
+    def _encode(self, tokenizer: Tokenizer, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has."""
+        if self.mark is None or any(self.between in w for w in words):
+            texts = words
+        else:
+            texts = [self.between.join([*words[a:a + 500], b""]) for a in range(0, len(words), 500)]
+        found = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)]
+        ids = np.concatenate((np.zeros(0, np.uint32), *found))
+        if texts is words:
+            return ids, np.array([len(f) for f in found], np.int64)
+        return ids[ids != self.mark], np.diff(np.flatnonzero(ids == self.mark), prepend=-1) - 1
+
     def _forget(self) -> None:
-        self.numbers: dict[bytes, int] = {}
-        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        # No word is empty, so the empty one stands for the end of a text.
+        self.numbers, self.ids, self.sizes = {b"": 0}, np.zeros(1, np.uint32), np.ones(1, np.int64)
 
     def encode(self, texts: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and how many each text has."""
         words = [t.split() for t in texts]
         if len(self.numbers) > REMEMBERED:
             self._forget()
-        new = list({w for text in words for w in text}.difference(self.numbers))
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)]
-        self.numbers.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
-        self.ids = np.concatenate((self.ids, np.array([i for ids in found for i in ids], np.uint32)))
-        self.sizes = np.concatenate((self.sizes, np.array([len(ids) for ids in found], np.int64)))
-        # The end counts as one more word.
-        ids, sizes, last = np.append(self.ids, np.uint32(end)), np.append(self.sizes, 1), len(self.sizes)
-        number = np.array([self.numbers[w] if w is not None else last for text in words for w in (*text, None)], np.int64)
-        length = sizes[number]
-        out = ids[np.repeat((np.cumsum(sizes) - sizes)[number] - (np.cumsum(length) - length), length) + np.arange(length.sum())]
-        per_text = np.add.reduceat(length, np.cumsum([0] + [len(t) + 1 for t in words[:-1]])) if words else length
-        return out, per_text
+        new = set().union(*words).difference(self.numbers)
+        plain = [w for w in new if w.isalpha()] if self.short_cut else []
+        other = list(new.difference(plain))
+        for words_of, tokenizer, part in ((plain, self.letters, [w.lower() for w in plain]), (other, self.whole, other)):
+            ids, sizes = self._encode(tokenizer, part)
+            self.numbers.update(zip(words_of, range(len(self.sizes), len(self.sizes) + len(part))))
+            self.ids, self.sizes = np.concatenate((self.ids, ids)), np.concatenate((self.sizes, sizes))
+        self.ids[0] = end
+        counts = np.array([len(text) + 1 for text in words], np.int64)
+        number = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(chain(text, (b"",)) for text in words)), np.int64, int(counts.sum()))
+        length = self.sizes[number]
+        after = np.cumsum(length)
+        out = self.ids[np.repeat((np.cumsum(self.sizes) - self.sizes)[number] - (after - length), length) + np.arange(length.sum())]
+        return out, np.diff(after[np.cumsum(counts) - 1], prepend=0)
+
+
+@lru_cache(maxsize=1)
+def encoder(tokenizer: str) -> Encoder:
+    """The encoder of this process; the words it knows serve later tasks too."""
+    return Encoder(tokenizer)
 
 
 def _cut(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -84,11 +114,11 @@ def write_token_ids(texts: DataFrame, path: str, tokenizer: str, key: str = "doc
         shared = texts.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before = Encoder(shared.value), 0
+        known, before = encoder(shared.value), 0
         for batch in batches:
             bodies = batch.column("body").to_pylist()
             for a, b in chunks(bodies, 4 << 20):
-                ids, sizes = encoder.encode(bodies[a:b], end)
+                ids, sizes = known.encode(bodies[a:b], end)
                 words, per_text, escaped, escapes = pack(ids, sizes)
                 starts = before + np.cumsum(sizes) - sizes
                 before += int(sizes.sum())

@@ -18,31 +18,39 @@ LIMIT = 1 << int(BITS[-1])
 
 def pack(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words and escaped ids of consecutive texts of ``sizes`` ids, and how many of each a text has."""
-    n, ends = len(ids), np.cumsum(sizes)
-    codes = ids.astype(np.int64) + 1
-    large = codes >= LIMIT
-    codes[large] = 0
-    end = np.repeat(ends, sizes)
-    here = np.arange(n)
-    need = np.searchsorted(1 << BITS, codes, side="right")
-    choice = np.full(n, len(COUNTS) - 1)
-    for s in range(len(COUNTS) - 2, -1, -1):
-        wider = np.append(np.flatnonzero(need > s), n)
-        next_wider = np.repeat(wider, np.diff(wider, prepend=-1))[:n]
-        choice[next_wider >= np.minimum(here + COUNTS[s], end)] = s
-    follow, starts, at = np.minimum(here + COUNTS[choice], end).tolist(), [], 0
-    while at < n:
-        starts.append(at)
-        at = follow[at]
+    # Zeros after each text fill its last word and keep the next text out of it.
+    room = int(COUNTS[0]) - 1
+    begin = np.cumsum(sizes) - sizes + room * np.arange(len(sizes))
+    place = np.arange(len(ids)) + np.repeat(room * np.arange(len(sizes)), sizes)
+    large = ids >= LIMIT - 1
+    codes = np.zeros(len(ids) + room * len(sizes), np.uint64)
+    codes[place] = np.where(large, 0, ids.astype(np.uint64) + np.uint64(1))
+    bits = np.frexp(codes.astype(np.float32))[1].astype(np.int8)
+    step = np.full(len(codes), COUNTS[-1], np.uint8)
+    for count, width in zip(COUNTS[-2::-1].tolist(), BITS[-2::-1].tolist()):
+        fits, seen = bits <= width, 1
+        while seen < count:  # whether this many from here on fit
+            more = min(seen, count - seen)
+            fits[:-more] &= fits[more:]
+            seen += more
+        np.copyto(step, count, where=fits)
+    starts, steps, per_text = [], step.tobytes(), []
+    for at, end in zip(begin.tolist(), (begin + sizes).tolist()):
+        before = len(starts)
+        while at < end:
+            starts.append(at)
+            at += steps[at]
+        per_text.append(len(starts) - before)
     starts = np.array(starts, np.int64)
-    words = np.zeros(len(starts), np.uint64)
-    for s, (count, bits) in enumerate(zip(COUNTS.tolist(), BITS.tolist())):
-        mine = np.flatnonzero(choice[starts] == s)
-        places = starts[mine][:, None] + np.arange(count)
-        fields = np.where(places < end[starts[mine]][:, None], codes[np.minimum(places, n - 1)], 0).astype(np.uint64)
-        words[mine] = (fields << (np.arange(count, dtype=np.uint64) * np.uint64(bits))).sum(1, dtype=np.uint64) | np.uint64(s << 60)
-    count_of = lambda places: np.diff(np.searchsorted(places, ends), prepend=0)
-    return words, count_of(starts), ids[large].astype(np.uint32), count_of(np.flatnonzero(large))
+    words, taken = np.zeros(len(starts), np.uint64), step[starts]
+    for s, (count, width) in enumerate(zip(COUNTS.tolist(), BITS.tolist())):
+        mine = np.flatnonzero(taken == count)
+        word = np.full(len(mine), s << 60, np.uint64)
+        for i in range(count if len(mine) else 0):
+            word |= codes[starts[mine] + i] << np.uint64(i * width)
+        words[mine] = word
+    escapes = np.diff(np.searchsorted(np.flatnonzero(large), np.cumsum(sizes)), prepend=0)
+    return words, np.array(per_text, np.int64), ids[large].astype(np.uint32), escapes
 
 
 def unpack(words: np.ndarray, words_per_text: np.ndarray, escaped: np.ndarray, sizes: np.ndarray) -> np.ndarray:
