@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paystar.sources.schemas import EXTRACT_NAMES, raw_schema
+from paystar.sources.csv_records import csv_records
+from paystar.sources.schemas import BUSINESS_COLUMNS, EXTRACT_NAMES, raw_schema
 
 
 def extract_path(source_dir: str, entity: str, fmt: str = "parquet") -> str:
@@ -20,8 +21,8 @@ def read_extract(spark: SparkSession, source_dir: str, entity: str,
     """Read one extract with its all-text schema; no type inference.
 
     A Parquet file must have exactly the declared columns and types. CSV files hold the
-    business columns, bound by position; they keep quoted empty text apart from an unquoted
-    empty field (NULL), decode doubled quotes and fail on ragged rows. Their order columns
+    business columns, bound by position; quoted values may hold line breaks, quoted empty
+    text stays apart from an empty field (NULL), and ragged rows fail. Their order columns
     come from the file: the place of a row, or for transactions the file's name and time.
     """
     path = extract_path(source_dir, entity, fmt)
@@ -43,27 +44,16 @@ def check_layout(found: StructType, expected: StructType, path: str) -> None:
                          f"unexpected {sorted(have - want)}")
 
 
-def read_csv(spark: SparkSession, path: str, schema, multi_line: bool = False) -> DataFrame:
-    """Strict CSV scan: header skipped, columns by position, FAILFAST on bad rows."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        # A character that never occurs, so '' stays '' and only an unquoted
-        # empty field becomes NULL.
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
-        .option("multiLine", multi_line)
-        .csv(path)
-    )
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Strict CSV load: header skipped, text columns by position, then the record's place and file.
+
+    A record with another number of fields than ``schema`` fails the job.
+    """
+    fields = F.col("fields")
+    return csv_records(spark, path, len(schema)).select(*[fields[i].alias(c) for i, c in enumerate(schema.names)], "position", "file_name", "modified")
 
 
 def with_file_order(rows: DataFrame, entity: str) -> DataFrame:
-    """Add the order columns of ``entity`` to rows scanned from text files."""
-    if entity == "transactions":
-        return rows.select("*", F.col("_metadata.file_name").alias("src_file"),
-                           F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"))
-    # A row takes at least one byte, so a split's rows stay below the next split's start.
-    in_task = F.monotonically_increasing_id().bitwiseAND(F.lit(2 ** 33 - 1))
-    return rows.select("*", (F.col("_metadata.file_block_start") + in_task).alias("src_row"))
+    """Name the order columns of ``entity`` after where a record stood."""
+    order = (F.col("file_name").alias("src_file"), F.col("modified").cast("timestamp_ntz").alias("loaded_at")) if entity == "transactions" else (F.col("position").alias("src_row"),)
+    return rows.select(*BUSINESS_COLUMNS[entity], *order)
