@@ -2,14 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystar.session import scratch_dir
 
 
+_folders: list[str] = []
+
+
+def emptied(spark: SparkSession, path: str) -> None:
+    """Replace a table that this run wrote by one without rows."""
+    spark.createDataFrame([], spark.read.parquet(path).schema).write.mode("overwrite").parquet(path)
+
+
+@contextmanager
+def passing(spark: SparkSession) -> Iterator[None]:
+    """What is ``stored`` inside holds no rows afterwards; results must have been written elsewhere."""
+    first = len(_folders)
+    yield
+    for path in _folders[first:]:
+        emptied(spark, path)
+    del _folders[first:]
+
+
+def stored_by(make: Callable[[], DataFrame]) -> tuple[DataFrame, list[str]]:
+    """A table and the folders that making it has stored."""
+    first = len(_folders)
+    return make(), _folders[first:]
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back.
 
@@ -17,6 +42,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor costs only its unfinished tasks and nothing is computed twice.
     """
     path = scratch_dir(df.sparkSession, name)
+    _folders.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

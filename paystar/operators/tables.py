@@ -1,4 +1,4 @@
-"""Keyed deduplication, dense surrogate keys, commonest value per key, calendars.
+"""Keyed deduplication, commonest value per key, calendars, ranks.
 
 All of them aggregate before they shuffle, so a key that holds a large share of
 the rows is reduced map-side instead of landing whole in one task.
@@ -27,10 +27,6 @@ def keep_one(df: DataFrame, keys: list[str], order: str, last: bool = True) -> D
             .select(*df.columns))
 
 
-def _order_key(c: str) -> Column:
-    return F.col(c).asc_nulls_last()
-
-
 def range_bucket(df: DataFrame, x: Column, buckets: int) -> Column:
     """Bucket 0..``buckets``-1 of ``x`` by equal-depth cut points; NULL is ``buckets``.
 
@@ -50,46 +46,6 @@ def range_bucket(df: DataFrame, x: Column, buckets: int) -> Column:
     return F.when(x.isNull(), F.lit(buckets)).otherwise(below)
 
 
-def dense_key(df: DataFrame, order_by: list[str], name: str, buckets: int | None = None,
-              bucket_by: Column | None = None) -> DataFrame:
-    """Add a dense 1..N key in ``order_by`` order (ascending, NULLs last).
-
-    The rows are cut into ``buckets`` ranges of the first (numeric or date) order
-    column, so bucket order follows key order; the cut points are approximate
-    quantiles, so skewed or sparse ids still fill the buckets evenly. Bucket
-    sizes are counted, running offsets are taken over that small table (at most
-    ``buckets + 1`` rows, hence broadcast), and a ``row_number`` inside each
-    bucket completes the key. The plan is deterministic, needs no
-    materialisation and never funnels the table through one task.
-
-    With ``bucket_by`` (for example a hash) the buckets need not follow the
-    order; the key is then unique and dense but only ordered within a bucket.
-    """
-    first = order_by[0]
-    buckets = buckets or shuffle_partitions(df.sparkSession)
-    if bucket_by is None:
-        x = F.col(first)
-        if dict(df.dtypes)[first] == "date":
-            x = F.unix_date(x)
-        bucket = range_bucket(df, x.cast("double"), buckets)
-    else:
-        bucket = bucket_by
-    tagged = df.withColumn("_bucket", bucket.cast("int"))
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    within = Window.partitionBy("_bucket").orderBy(*[_order_key(c) for c in order_by])
-    keyed = (tagged.join(F.broadcast(offsets), "_bucket")
-             .withColumn(name, (F.col("_offset") + F.row_number().over(within)))
-             .drop("_bucket", "_offset"))
-    return keyed
-
-
 def most_frequent(df: DataFrame, key: str, attrs: list[str], count_name: str = "_rows") -> DataFrame:
     """The commonest ``attrs`` tuple per ``key``, with its row count.
 
@@ -125,7 +81,7 @@ def value_ranks(df: DataFrame, value: str, name: str, descending: bool = False,
     ``rank(v) = 1 + rows whose value sorts before v``. Rows are first counted per
     distinct value (partial aggregation, so a value held by a third of the rows
     is one row), and the running totals over the distinct values are built from
-    monotone value buckets as in ``dense_key``. NULL values rank last.
+    monotone value buckets. NULL values rank last.
     """
     buckets = buckets or shuffle_partitions(df.sparkSession)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))

@@ -1,51 +1,67 @@
-"""Incremental maintenance: merge new deliveries instead of rebuilding.
+"""Keeping a stored warehouse up to date: merge new deliveries instead of rebuilding, and erase cardholders.
 
-Holder and card deliveries are merged into the clean tables by their keys
-(anti-join the old rows that a delivery replaces, then union the delivery).
-New transactions are appended to the fact with surrogate keys that continue
-after the existing ones, extending the calendar and merchant dimensions only
-with days and merchants not seen before, so every existing key stays valid.
+Holder and card deliveries are merged into clean tables in key buckets; only buckets with a
+delivered key are written anew. New transactions are appended to the fact with surrogate
+keys that continue after the existing ones, extending the calendar and merchant dimensions
+only with days and merchants not seen before, so every existing key stays valid.
 """
 
 from __future__ import annotations
 
-import os
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystar.operators.tables import dense_key
+from paystar.functions.numbers import truncated_int
+from paystar.operators.stored import numbered, passing, stored
 from paystar.plans import clean, star
 from paystar.plans.warehouse import Warehouse
-from paystar.session import shuffle_partitions
-from paystar.sources.sinks import write_and_count
+from paystar.sources.store import TableStore, bucket_of
 
+log = logging.getLogger("paystar")
+BUCKETS = 64
 
-def upsert_users(existing: DataFrame, delivery_raw: DataFrame, as_of=None) -> DataFrame:
-    """Clean users with a new holder delivery merged in by id; the delivery wins.
 
-    Within the delivery the row with the largest ``src_row`` wins, as in a full
-    clean, so merging deliveries in order gives the table a full clean would.
+def keep_in_buckets(store: TableStore, table: str, rows: DataFrame, key: str, buckets: int = BUCKETS) -> None:
+    """Store a table with one row per ``key`` so that ``merge`` can replace single rows."""
+    store.publish(store.write_buckets(table, rows, F.col(key), buckets))
+
+
+def merge(store: TableStore, table: str, delivery: DataFrame, key: str) -> int:
+    """Replace or insert the delivery's rows by ``key`` (null is a key too); the buckets written.
+
+    The other buckets stay as they are. Merging the same delivery again gives the same table.
     """
-    fresh = clean.clean_users(delivery_raw, as_of)
-    replaced = fresh.select(F.col("id").alias("_id"))
-    kept = existing.join(replaced, existing["id"] == replaced["_id"], "left_anti")
-    return kept.unionByName(fresh)
+    with passing(store.spark):
+        fresh = stored(delivery, "delivery")
+        parts = store.current()[table]
+        hit = {r[0] for r in fresh.select(bucket_of(F.col(key), parts[0].buckets)).distinct().collect()}
+        if not hit:
+            return 0
+        old = [p for p in parts if p.bucket in hit]
+        if old:
+            new_key = fresh.select(F.col(key).alias("_key"))
+            kept = store.open(old).join(new_key, F.col(key).eqNullSafe(F.col("_key")), "left_anti")
+            fresh = kept.unionByName(fresh)
+        store.publish(store.write_buckets(table, fresh, F.col(key), parts[0].buckets), keep_buckets=True)
+    return len(hit)
+
 
+def merge_holders(store: TableStore, delivery: DataFrame, as_of=None, table: str = "users") -> int:
+    """Merge raw holder rows into the clean users by id; the delivery's latest row of an id wins."""
+    return merge(store, table, clean.clean_users(delivery, as_of), "id")
 
-def upsert_cards(existing: DataFrame, delivery_raw: DataFrame) -> DataFrame:
-    """Clean cards with a new card delivery merged in by card number (NULL numbers one key)."""
-    fresh = clean.clean_cards(delivery_raw)
-    replaced = fresh.select(F.col("card_number").alias("_n"))
-    kept = existing.join(replaced, existing["card_number"].eqNullSafe(replaced["_n"]), "left_anti")
-    return kept.unionByName(fresh)
 
+def merge_cards(store: TableStore, delivery: DataFrame, table: str = "cards") -> int:
+    """Merge raw card rows into the clean cards by card number; the delivery's latest row of a number wins."""
+    return merge(store, table, clean.clean_cards(delivery), "card_number")
 
-def _continue_keys(new_rows: DataFrame, existing: DataFrame, key: str, order: list[str]) -> DataFrame:
+
+def _continue_keys(new_rows: DataFrame, existing: DataFrame, key: str, order: list[str | Column], kind: str = "int") -> DataFrame:
     """Dense keys for ``new_rows`` after the largest key of ``existing``."""
     start = existing.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
-    keyed = dense_key(new_rows, order, "_k")
-    return keyed.withColumn(key, (F.col("_k") + start).cast("int")).drop("_k")
+    return numbered(new_rows, "_k", order, name=key).withColumn(key, (F.col("_k") + start).cast(kind)).select(*existing.columns)
 
 
 def new_days(d_date: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -60,9 +76,8 @@ def new_days(d_date: DataFrame, transactions: DataFrame) -> DataFrame:
     hi = F.greatest(bounds.select("hi").scalar(), span.select("b").scalar())
     wanted = d_date.sparkSession.range(1).select(F.explode(F.sequence(lo, hi)).alias("full_date"))
     missing = wanted.join(d_date.select("full_date"), "full_date", "left_anti")
-    base = star.dim_date(missing.select(F.col("full_date").alias("date")))
-    keyed = _continue_keys(base.drop("date_key"), d_date, "date_key", ["full_date"])
-    return keyed.select(*d_date.columns)
+    base = star.dim_date(missing.select(F.col("full_date").alias("date"))).join(missing, "full_date")
+    return _continue_keys(base.drop("date_key"), d_date, "date_key", ["full_date"])
 
 
 def new_merchants(d_merchant: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -72,42 +87,57 @@ def new_merchants(d_merchant: DataFrame, transactions: DataFrame) -> DataFrame:
     """
     located = star.merchant_locations(transactions).drop("chosen_rows")
     fresh = located.join(d_merchant.select("merchant_id"), "merchant_id", "left_anti")
-    keyed = _continue_keys(fresh, d_merchant, "merchant_key", ["merchant_id"])
-    return keyed.select(*d_merchant.columns)
+    return _continue_keys(fresh, d_merchant, "merchant_key", ["merchant_id"])
 
 
-def incremental_fact_load(spark: SparkSession, warehouse_dir: str, new_raw: DataFrame,
-                          buckets: int | None = None) -> DataFrame:
-    """Append newly loaded transactions to a warehouse built by ``Warehouse.build``.
+def incremental_fact_load(spark: SparkSession, warehouse_dir: str, new_raw: DataFrame) -> DataFrame:
+    """Append newly loaded transactions to a warehouse built by ``Warehouse.build``; rows added per table.
 
-    Writes the new calendar days, new merchants and new fact rows in append
-    mode; existing rows and keys are untouched. Returns rows added per table.
-    Each increment is meant to be applied once: the new rows are staged first
-    and appended after they are written whole.
+    The new raw rows, calendar days, merchants and fact rows become current together;
+    existing rows and keys are untouched. Rows of a source file and load time that the
+    warehouse already has are left out, so repeating a load adds nothing.
     """
-    w = Warehouse.from_built(spark, warehouse_dir)
-    txns = clean.clean_transactions(new_raw)
-    days = new_days(w.dim_date, txns)
-    merchants = new_merchants(w.dim_merchant, txns)
-    counts = []
-    for name, df in [("dim_date", days), ("dim_merchant", merchants)]:
-        path = os.path.join(warehouse_dir, "curated", name)
-        staged = os.path.join(warehouse_dir, "staging", name)
-        counts.append((name, write_and_count(spark, df, staged)))
-        spark.read.parquet(staged).write.mode("append").parquet(path)
-    d_date = spark.read.parquet(os.path.join(warehouse_dir, "curated", "dim_date"))
-    d_merchant = spark.read.parquet(os.path.join(warehouse_dir, "curated", "dim_merchant"))
-    rows = star.fact_rows(txns, d_date, w.dim_customer, w.dim_card, d_merchant, w.dim_mcc)
-    start = w.fact_transactions.agg(F.coalesce(F.max("transaction_key"), F.lit(0))).scalar()
-    buckets = buckets or shuffle_partitions(spark)
-    bucket = F.pmod(F.xxhash64(*rows.columns), F.lit(buckets))
-    keyed = dense_key(rows, list(rows.columns), "_k", buckets=buckets, bucket_by=bucket)
-    fact = keyed.select((F.col("_k") + start).cast("bigint").alias("transaction_key"),
-                        *star.FACT_COLUMNS[1:])
-    staged = os.path.join(warehouse_dir, "staging", "fact_transactions")
-    counts.append(("fact_transactions", write_and_count(spark, fact, staged)))
-    (spark.read.parquet(staged).write.mode("append")
-     .parquet(os.path.join(warehouse_dir, "curated", "fact_transactions")))
-    schema = "table_name string, rows_added bigint"
-    return spark.createDataFrame(counts, schema)
-
+    store, w = TableStore(spark, warehouse_dir), Warehouse.from_built(spark, warehouse_dir)
+    load = ["src_file", "loaded_at"]
+    with passing(spark):
+        raw = stored(new_raw.join(w.raw("transactions").select(*load).distinct(), load, "left_anti").select(*new_raw.columns), "new-load")
+        txns = clean.clean_transactions(raw)
+        added = [store.add("raw/transactions", raw), store.add("clean/transactions", txns)]
+        for name, fresh in (("dim_date", new_days(w.dim_date, txns)), ("dim_merchant", new_merchants(w.dim_merchant, txns))):
+            added.append(store.add(f"star/{name}", fresh))
+        d_date, d_merchant = (store.open([*store.current()[p.table], p]) for p in added[2:])
+        rows = star.fact_rows(txns, d_date, w.dim_customer, w.dim_card, d_merchant, w.dim_mcc)
+        added.append(store.add("star/fact_transactions", _continue_keys(rows, w.fact_transactions, "transaction_key", [], "bigint")))
+        store.publish(added, keep_buckets=True)
+    return spark.createDataFrame([(p.table.split("/")[1], p.rows) for p in added[2:]], "table_name string, rows_added bigint")
+
+
+def erase_cardholders(spark: SparkSession, warehouse_dir: str, customer_ids: list[int], as_of=None, store: TableStore | None = None) -> list[tuple[str, str, int]]:
+    """Erase holders and their cards from every stored layer; (layer, table, rows) afterwards.
+
+    Their transactions stay without holder and card, so revenue doesn't change. Ids are
+    compared as whole numbers. All layers are made again from the changed raw tables and
+    become current together; earlier versions written by ``store`` are then emptied, and
+    those of earlier runs are named in the log for removal. Ids without rows change nothing.
+    """
+    store = store or TableStore(spark, warehouse_dir)
+    job = f"erase {sorted(customer_ids)}"
+    raw = {e: store.read(f"raw/{e}") for e in ("transactions", "users", "cards", "mcc")}
+    listed = lambda c: F.coalesce(truncated_int(F.col(c)).isin(list(customer_ids)), F.lit(False))
+    gone = raw["cards"].where(listed("client_id")).select(truncated_int(F.col("id")).alias("_card")).where("_card is not null").distinct()
+    if raw["users"].where(listed("id")).isEmpty() and gone.isEmpty() and raw["transactions"].where(listed("client_id")).isEmpty():
+        rows = store.current()
+        return [(layer, table, sum(p.rows for p in rows[f"{layer}/{table}"])) for layer, table, _ in Warehouse(spark, warehouse_dir).steps() if layer != "quality"]
+    hit = listed("client_id") | F.col("_card").isNotNull()
+    names = raw["transactions"].columns
+    without = [F.when(~hit, F.col(c)).alias(c) if c in ("client_id", "card_id") else F.col(c) for c in names]
+    changed = {"transactions": raw["transactions"].join(gone, truncated_int(F.col("card_id")) == F.col("_card"), "left").select(*without),
+               "users": raw["users"].where(~listed("id")), "cards": raw["cards"].where(~listed("client_id")), "mcc": raw["mcc"]}
+    finished = store.finished(job)
+    for entity, rows in changed.items():
+        if f"raw/{entity}" not in finished:
+            store.write(f"raw/{entity}", rows, job)
+    counts = Warehouse(spark, warehouse_dir, as_of).build(warehouse_dir, store, job)
+    for path in store.empty_old_versions():
+        log.warning("%s still holds an earlier version; remove it", path)
+    return counts

@@ -1,64 +1,50 @@
-"""Jobs that publish tables: raw landing, clean tables, masked cards, exports.
+"""Jobs that publish tables: raw landing, clean tables with their quarantine, masked cards, exports.
 
-Each replaces its target table (overwrite) and reports the rows written, read
-back from the written files.
+New versions are written beside the earlier ones and become current together, so a job that
+fails leaves the earlier tables as they were.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from paystar.plans import analytics, quality
-from paystar.plans.warehouse import Warehouse
+from paystar.plans import quality
 from paystar.sources.extracts import read_extract
-from paystar.sources.schemas import ENTITIES
-from paystar.sources.sinks import write_and_count
+from paystar.sources.schemas import BUSINESS_COLUMNS, ENTITIES
+from paystar.sources.store import TableStore
 
 
-def _counts(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFrame:
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names[:-1]]
-                          + [T.StructField(names[-1], T.LongType())])
-    return spark.createDataFrame(rows, schema)
+def publish_tables(store: TableStore, tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Write tables and make them current together; the rows of each."""
+    parts = [p for name, df in tables.items() for p in store.write(name, df)]
+    store.publish(parts)
+    return {p.table: p.rows for p in parts}
 
 
-def land_raw(spark: SparkSession, source_dir: str, target_dir: str,
-             fmt: str = "parquet") -> DataFrame:
-    """Write each extract unchanged (all text plus its order columns) to ``target_dir``.
+def land_raw(spark: SparkSession, source_dir: str, target_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Land each extract unchanged (all text plus its order columns) in ``target_dir``; rows per entity.
 
-    Reading with the declared schema fails on files that do not match it; a
-    re-run replaces the previous raw tables.
+    Files that don't match the declared layout fail the job.
     """
-    rows = []
-    for entity in ENTITIES:
-        raw = read_extract(spark, source_dir, entity, fmt)
-        rows.append((entity, write_and_count(spark, raw, os.path.join(target_dir, entity))))
-    return _counts(spark, rows, ["entity", "rows"])
-
+    rows = publish_tables(TableStore(spark, target_dir), {e: read_extract(spark, source_dir, e, fmt) for e in ENTITIES})
+    return spark.createDataFrame(list(rows.items()), "entity string, rows long")
 
-def publish_clean(spark: SparkSession, w: Warehouse, target_dir: str) -> DataFrame:
-    """Write the four clean tables; rows after deduplication per table."""
-    rows = [(e, write_and_count(spark, getattr(w, e), os.path.join(target_dir, e)))
-            for e in ENTITIES]
-    return _counts(spark, rows, ["table_name", "rows"])
 
-
-def publish_quarantine(spark: SparkSession, w: Warehouse, target_dir: str) -> DataFrame:
-    """Write quarantined raw rows and the clean table of the remaining rows; both counts."""
-    usable, quarantine = quality.split_quarantine(w.raw("transactions"))
-    rows = [("quarantine", write_and_count(spark, quarantine, os.path.join(target_dir, "quarantine"))),
-            ("transactions", write_and_count(spark, usable, os.path.join(target_dir, "transactions")))]
-    return _counts(spark, rows, ["table_name", "rows"])
+def landed_records(store: TableStore) -> DataFrame:
+    """All landed rows as (entity, source_position, fields), with no position for transactions."""
+    parts = []
+    for entity in ENTITIES:
+        place = F.lit(None) if entity == "transactions" else F.col("src_row")
+        parts.append(store.read(entity).select(F.lit(entity).alias("entity"), place.cast("long").alias("source_position"),
+                                               F.array(*BUSINESS_COLUMNS[entity]).alias("fields")))
+    return parts[0].unionAll(parts[1]).unionAll(parts[2]).unionAll(parts[3])
 
 
-def publish_masked_cards(spark: SparkSession, w: Warehouse, target_dir: str) -> DataFrame:
-    """Write the masked card dimension as the analysts' card table."""
-    rows = [("dim_card", write_and_count(spark, analytics.masked_card_dimension(w.dim_card),
-                                         os.path.join(target_dir, "dim_card")))]
-    return _counts(spark, rows, ["table_name", "rows"])
+def publish_quarantine(store: TableStore, raw: DataFrame) -> dict[str, int]:
+    """Write unusable raw transactions with their reason, and the clean table of all others; rows of both."""
+    usable, quarantine = quality.split_quarantine(raw)
+    return publish_tables(store, {"quarantine": quarantine, "transactions": usable})
 
 
 def export_partitioned(spark: SparkSession, transactions: DataFrame, target_dir: str) -> DataFrame:

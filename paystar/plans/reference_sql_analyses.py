@@ -474,7 +474,31 @@ SELECT * FROM (
   FROM txn_extract) WHERE reason IS NOT NULL"""
 
 #: Queries with a reference statement here, by name.
+# Every later attempt of a failed payment.
+RETRY_RECOVERY_SQL = f"""
+WITH a AS (SELECT attempt_id, attempted_at AS t, CAST(card_id AS INTEGER) AS card, CAST(merchant_id AS INTEGER) AS merchant,
+                  CAST(replace(replace(amount, '$', ''), ',', '') AS DECIMAL(18,2)) AS amount, errors FROM auth_log),
+f AS (SELECT x.attempt_id, x.errors, count(y.attempt_id) > 0 AS retried,
+             epoch_us(min(y.t) FILTER (WHERE y.errors IS NULL)) - epoch_us(any_value(x.t)) AS wait
+      FROM a x LEFT JOIN a y ON x.card = y.card AND x.merchant = y.merchant AND x.amount = y.amount
+                            AND y.t > x.t AND y.t <= x.t + INTERVAL 24 HOUR
+      WHERE x.errors IS NOT NULL GROUP BY x.attempt_id, x.errors)
+SELECT errors, count(*) AS failed_attempts, count(*) FILTER (WHERE retried) AS retried, count(wait) AS recovered,
+       {pct('count(wait)', 'count(*)')} AS recovery_pct, avg(wait) / 1e6 AS avg_recovery_seconds
+FROM f GROUP BY errors"""
+
+# Customers joined with themselves over their categories.
+CATEGORY_AFFINITY_SQL = with_warehouse("""
+, buys AS (SELECT DISTINCT client_id, mcc FROM clean_transactions WHERE amount > 0 AND client_id IS NOT NULL AND mcc IS NOT NULL),
+sizes AS (SELECT mcc, count(*) AS n FROM buys GROUP BY mcc)
+SELECT a.mcc AS mcc_a, b.mcc AS mcc_b, any_value(x.n) AS customers_a, any_value(y.n) AS customers_b, count(*) AS customers_both,
+       count(*)::DOUBLE * (SELECT count(DISTINCT client_id) FROM buys) / (any_value(x.n)::DOUBLE * any_value(y.n)) AS lift
+FROM buys a JOIN buys b ON a.client_id = b.client_id AND a.mcc < b.mcc
+JOIN sizes x ON x.mcc = a.mcc JOIN sizes y ON y.mcc = b.mcc
+GROUP BY a.mcc, b.mcc""")
+
 ORACLE_NAMES = [
+    "retry_recovery", "category_affinity",
     "ingest_raw_extracts", "transaction_date_bounds", "daily_revenue", "weekday_revenue",
     "monthly_channel_mix", "card_brand_spend", "spend_by_demographic", "issuer_bank_portfolio",
     "dark_web_exposure", "customer_rfm", "customer_cohorts", "monthly_active_customers",

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystar.functions.dates import day_name, iso_weekday, month_name
-from paystar.operators.tables import calendar, dense_key, most_frequent
+from paystar.operators.stored import numbered
+from paystar.operators.tables import calendar, most_frequent
 
 
 def dim_date(transactions: DataFrame) -> DataFrame:
@@ -35,6 +36,11 @@ def dim_date(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _keyed(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """A dimension with a dense key in the order of its natural key, NULLs last. Stored when called."""
+    return numbered(rows, key, [F.col(c).asc_nulls_last() for c in order], name=key)
+
+
 CUSTOMER_COLUMNS = [
     "gender", "birth_year", "birth_month", "current_age", "retirement_age", "address",
     "latitude", "longitude", "per_capita_income", "yearly_income", "total_debt",
@@ -44,7 +50,7 @@ CUSTOMER_COLUMNS = [
 
 def dim_customer(users: DataFrame) -> DataFrame:
     """Clean users with a dense key in customer id order."""
-    keyed = dense_key(users.withColumnRenamed("id", "customer_id"), ["customer_id"], "customer_key")
+    keyed = _keyed(users.withColumnRenamed("id", "customer_id"), "customer_key", "customer_id")
     return keyed.select(F.col("customer_key").cast("int"), "customer_id", *CUSTOMER_COLUMNS)
 
 
@@ -58,7 +64,7 @@ CARD_COLUMNS = [
 
 def dim_card(cards: DataFrame) -> DataFrame:
     """Clean cards with a dense key in (card id, card number) order; number and CVV in clear."""
-    keyed = dense_key(cards.withColumnRenamed("id", "card_id"), ["card_id", "card_number"], "card_key")
+    keyed = _keyed(cards.withColumnRenamed("id", "card_id"), "card_key", "card_id", "card_number")
     return keyed.select(F.col("card_key").cast("int"), "card_id", *CARD_COLUMNS)
 
 
@@ -71,14 +77,14 @@ def merchant_locations(transactions: DataFrame) -> DataFrame:
 def dim_merchant(transactions: DataFrame) -> DataFrame:
     """Merchants derived from the transactions, keyed in merchant id order."""
     located = merchant_locations(transactions).drop("chosen_rows")
-    keyed = dense_key(located, ["merchant_id"], "merchant_key")
+    keyed = _keyed(located, "merchant_key", "merchant_id")
     return keyed.select(F.col("merchant_key").cast("int"), "merchant_id", "merchant_city",
                         "merchant_state")
 
 
 def dim_mcc(mcc: DataFrame) -> DataFrame:
     """Clean category codes keyed in code order; ``updated_by`` is not carried."""
-    keyed = dense_key(mcc.withColumnRenamed("code", "mcc_code"), ["mcc_code"], "mcc_key", buckets=8)
+    keyed = _keyed(mcc.withColumnRenamed("code", "mcc_code"), "mcc_key", "mcc_code")
     return keyed.select(F.col("mcc_key").cast("int"), "mcc_code", "description")
 
 
@@ -120,14 +126,9 @@ FACT_COLUMNS = ["transaction_key", "transaction_id", "date_key", "customer_key",
                 "merchant_key", "mcc_key", "amount", "is_refund", "use_chip", "zip", "errors"]
 
 
-def with_transaction_key(fact: DataFrame, buckets: int) -> DataFrame:
-    """Add a unique, dense 1..N ``transaction_key`` (in no business order).
+def with_transaction_key(fact: DataFrame) -> DataFrame:
+    """Add a unique, dense 1..N ``transaction_key`` in no business order. Stored when called.
 
-    Rows are spread over hash buckets of the whole row, so a transaction id,
-    customer or merchant that holds many rows is spread too; offsets come from
-    the bucket sizes.
+    The joins behind the fact run once and its rows aren't shuffled again.
     """
-    order = [c for c in fact.columns]
-    bucket = F.pmod(F.xxhash64(*order), F.lit(buckets))
-    keyed = dense_key(fact, order, "transaction_key", buckets=buckets, bucket_by=bucket)
-    return keyed.select(F.col("transaction_key").cast("bigint"), *[c for c in FACT_COLUMNS[1:]])
+    return numbered(fact, "transaction_key", name="fact").select(*FACT_COLUMNS)

@@ -2,22 +2,23 @@
 
 ``Warehouse(spark, source_dir)`` exposes every table of every layer as a
 DataFrame plan: raw extracts, clean tables, dimensions, the fact and the marts.
-Nothing runs until a result is written or collected. ``build`` writes all layers
-in order, each read back from its written files before the next layer uses it,
-so a restart from any step sees the same inputs.
+Only the dimensions' keys are stored when first asked for; all else runs when a result is
+written or collected. ``build`` writes all layers in order, each read back from its files
+before the next one uses it, and publishes them together.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from paystar.plans import clean, marts, star
-from paystar.session import shuffle_partitions
+from paystar.operators.stored import passing, stored_by
+from paystar.plans import clean, marts, quality, star
 from paystar.sources.extracts import read_extract
 from paystar.sources.schemas import ENTITIES
+from paystar.sources.store import TableStore
 
 
 class Warehouse:
@@ -35,12 +36,21 @@ class Warehouse:
         self.as_of = as_of
         self.fmt = fmt
         self._given = dict(tables or {})
+        self._folders: list[str] = []
 
     def _table(self, name: str, build) -> DataFrame:
         if name not in self._given:
-            self._given[name] = build()
+            self._given[name], folders = stored_by(build)
+            self._folders += folders
         return self._given[name]
 
+    def still_stored(self) -> bool:
+        """Whether the dimensions' files are still there."""
+        try:
+            return not self._folders or bool(self.spark.read.schema("x int").parquet(*self._folders).columns)
+        except AnalysisException:
+            return False
+
     # raw layer
     def raw(self, entity: str) -> DataFrame:
         return self._table(f"raw_{entity}", lambda: read_extract(
@@ -94,8 +104,7 @@ class Warehouse:
     @property
     def fact_transactions(self) -> DataFrame:
         """The stored fact, with its dense ``transaction_key``."""
-        return self._table("fact_transactions", lambda: star.with_transaction_key(
-            self.fact, shuffle_partitions(self.spark)))
+        return self._table("fact_transactions", lambda: star.with_transaction_key(self.fact))
 
     # marts
     def finance_monthly(self) -> DataFrame:
@@ -140,57 +149,58 @@ class Warehouse:
              "merchant_performance", "industry_growth", "merchant_errors",
              "revenue_by_geography"]
     DIMENSIONS = ["dim_date", "dim_customer", "dim_card", "dim_merchant", "dim_mcc"]
-    CLEAN = {"transactions": "transactions", "users": "users", "cards": "cards", "mcc": "mcc"}
 
-    def build(self, target_dir: str) -> list[tuple[str, str, int]]:
-        """Write every layer, raw to marts, replacing earlier tables; return row counts.
+    def steps(self) -> list[tuple[str, str, str]]:
+        """(layer, table, name within this object) of every table, in the order of building."""
+        return ([("raw", e, f"raw_{e}") for e in ENTITIES] + [("quality", "quarantine", "quarantine")] + [("clean", e, e) for e in ENTITIES]
+                + [("star", t, t) for t in [*self.DIMENSIONS, "fact_transactions"]] + [("mart", t, t) for t in self.MARTS])
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """Raw transactions that can't be used, with the reason."""
+        return self._table("quarantine", lambda: quality.split_quarantine(self.raw("transactions"))[1])
 
-        Each layer is read back from its written files before the next one is
-        built, which cuts the lineage: a lost executor recomputes from the last
-        written layer, and a re-run replaces every table with identical content.
+    def build(self, target_dir: str, store: TableStore | None = None, job: str | None = None) -> list[tuple[str, str, int]]:
+        """Write every layer, raw to marts, and make all tables current together; return row counts.
+
+        Unusable transactions go to the quarantine before the others are cleaned. If the build
+        fails, the earlier tables stay current, and the next build for the same day continues
+        with the first table that isn't finished: also one written before under the same ``job``.
         """
-        from paystar.sources.sinks import write_and_count
-
-        counts: list[tuple[str, str, int]] = []
-        spark = self.spark
-
-        def put(layer: str, name: str, df: DataFrame) -> DataFrame:
-            path = os.path.join(target_dir, layer, name)
-            counts.append((layer, name, write_and_count(spark, df, path)))
-            return spark.read.parquet(path)
-
-        written: dict[str, DataFrame] = {}
-        for entity in ENTITIES:
-            written[f"raw_{entity}"] = put("raw", entity, self.raw(entity))
-        stage = Warehouse(spark, self.source_dir, self.as_of, self.fmt, written)
-        for entity in ENTITIES:
-            written[entity] = put("clean", entity, getattr(stage, entity))
-        from paystar.plans.analytics import masked_card_dimension
-        from paystar.plans.quality import split_quarantine
-
-        put("quality", "quarantine", split_quarantine(written["raw_transactions"])[1])
-        stage = Warehouse(spark, self.source_dir, self.as_of, self.fmt, written)
-        for name in self.DIMENSIONS:
-            written[name] = put("curated", name, getattr(stage, name))
-        # Analysts read cards from here: no full card number, no security code.
-        put("analyst", "dim_card", masked_card_dimension(written["dim_card"]))
-        stage = Warehouse(spark, self.source_dir, self.as_of, self.fmt, written)
-        written["fact_transactions"] = put("curated", "fact_transactions", stage.fact_transactions)
-        written["fact"] = written["fact_transactions"].drop("transaction_key")
-        stage = Warehouse(spark, self.source_dir, self.as_of, self.fmt, written)
-        for name in self.MARTS:
-            put("marts", name, getattr(stage, name)())
+        store = store or TableStore(self.spark, target_dir)
+        day = str(self.as_of or dt.date.today())
+        job = job or f"build {self.source_dir} {day}"
+        finished = store.finished(job)
+        work, counts, parts = Warehouse(self.spark, self.source_dir, day, self.fmt, self._raw_given()), [], []
+        for layer, table, name in self.steps():
+            full = f"{layer}/{table}"
+            if full in finished:
+                written = finished[full]
+            else:
+                with passing(self.spark):
+                    made = work.raw(table) if layer == "raw" else getattr(work, name)
+                    written = store.write(full, made() if callable(made) else made, job)
+            parts += written
+            work._given[name] = store.open(written)
+            if name == "quarantine":
+                work._given["transactions"] = quality.split_quarantine(work.raw("transactions"))[0]
+            elif name == "fact_transactions":
+                work._given["fact"] = work._given[name].drop("transaction_key")
+            if layer != "quality":
+                counts.append((layer, table, written[0].rows))
+        store.publish(parts, job)
         return counts
 
+    def _raw_given(self) -> dict[str, DataFrame]:
+        return {name: df for name, df in self._given.items() if name.startswith("raw_")}
+
     @classmethod
     def from_built(cls, spark: SparkSession, target_dir: str,
                    as_of: dt.date | str | None = None) -> "Warehouse":
         """A warehouse over tables written by ``build``."""
-        tables = {}
-        for entity in ENTITIES:
-            tables[f"raw_{entity}"] = spark.read.parquet(os.path.join(target_dir, "raw", entity))
-            tables[entity] = spark.read.parquet(os.path.join(target_dir, "clean", entity))
-        for name in cls.DIMENSIONS + ["fact_transactions"]:
-            tables[name] = spark.read.parquet(os.path.join(target_dir, "curated", name))
-        tables["fact"] = tables["fact_transactions"].drop("transaction_key")
-        return cls(spark, target_dir, as_of, tables=tables)
+        store = TableStore(spark, target_dir)
+        built = cls(spark, target_dir, as_of)
+        tables = store.current()
+        built._given = {name: store.open(tables[f"{layer}/{table}"]) for layer, table, name in built.steps() if layer != "mart"}
+        built._given["fact"] = built._given["fact_transactions"].drop("transaction_key")
+        return built

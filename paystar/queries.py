@@ -9,41 +9,38 @@ folder in the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paystar.plans import analytics as A
 from paystar.plans import approx as P
-from paystar.plans import models
+from paystar.plans import affinity, incremental, models, publish, retries
 from paystar.plans import quality as Q
 from paystar.plans import risk as R
 from paystar.plans.warehouse import Warehouse
 from paystar.session import scratch_dir
 from paystar.sources.schemas import ENTITIES
+from paystar.sources.store import TableStore
 
 AsOf = dt.date | str | None
 
 
-_PLANS: dict[tuple, Warehouse] = {}
+_PLANS: dict[tuple, tuple] = {}
 
 
 def _w(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> Warehouse:
-    """The lazy warehouse over ``source_dir`` for this session, built once.
+    """The warehouse over ``source_dir`` for this session, planned once while its files stay the same.
 
-    Only plans are kept (no data is cached); like a catalog table, the file
-    listing is taken when the plan is first built. Call ``refresh`` after the
-    extract files change.
+    Planning takes longer than many results, and the dimensions' keys are stored with it.
     """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(os.path.join(source_dir, "*_extract.parquet"))
+    now = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
     key = (spark.sparkContext.applicationId, id(spark), source_dir, str(as_of))
-    if key not in _PLANS:
-        _PLANS[key] = Warehouse(spark, source_dir, as_of=as_of)
-    return _PLANS[key]
-
-
-def refresh(source_dir: str | None = None) -> None:
-    """Forget cached plans (of one source folder, or all), so files are listed again."""
-    for key in [k for k in _PLANS if source_dir is None or k[2] == source_dir]:
-        del _PLANS[key]
+    if key not in _PLANS or _PLANS[key][0] != now or not _PLANS[key][1].still_stored():
+        _PLANS[key] = now, Warehouse(spark, source_dir, as_of=as_of)
+    return _PLANS[key][1]
 
 
 def _raws(w: Warehouse) -> dict[str, DataFrame]:
@@ -54,9 +51,14 @@ def _raws(w: Warehouse) -> dict[str, DataFrame]:
 def ingest_raw_extracts(spark: SparkSession, source_dir: str, target_dir: str | None = None,
                         fmt: str = "parquet") -> DataFrame:
     """Land the four extracts unchanged as all-text raw tables; rows landed per entity."""
-    from paystar.plans.publish import land_raw
+    return publish.land_raw(spark, source_dir, target_dir or scratch_dir(spark, "raw"), fmt)
+
 
-    return land_raw(spark, source_dir, target_dir or scratch_dir(spark, "raw"), fmt)
+def load_csv_extracts(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Land the four extracts from CSV files; every landed record with its place in the file."""
+    target = target_dir or scratch_dir(spark, "raw")
+    publish.land_raw(spark, source_dir, target, "csv")
+    return publish.landed_records(TableStore(spark, target))
 
 
 def clean_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,9 +77,11 @@ def clean_mcc(spark: SparkSession, source_dir: str) -> DataFrame:
     return _w(spark, source_dir).mcc
 
 
-def quarantine_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, quarantine = Q.split_quarantine(_w(spark, source_dir).raw("transactions"))
-    return quarantine
+def quarantine_transactions(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Write the quarantine and the clean table of all other rows; the quarantined rows."""
+    store = TableStore(spark, target_dir or scratch_dir(spark, "transactions"))
+    publish.publish_quarantine(store, _w(spark, source_dir).raw("transactions"))
+    return store.read("quarantine")
 
 
 # Star schema
@@ -116,18 +120,24 @@ def masked_card_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_build_all(spark: SparkSession, source_dir: str, target_dir: str | None = None,
                         as_of: AsOf = None) -> DataFrame:
     """Build every layer into ``target_dir``; returns (layer, table_name, rows)."""
-    from paystar.sources.sinks import row_counts
+    counts = Warehouse(spark, source_dir, as_of).build(target_dir or scratch_dir(spark, "warehouse"))
+    return spark.createDataFrame(counts, "layer string, table_name string, rows long")
 
-    counts = _w(spark, source_dir, as_of).build(target_dir or scratch_dir(spark, "warehouse"))
-    return row_counts(spark, counts)
+
+def erase_cardholders(spark: SparkSession, source_dir: str, customer_ids: tuple[int, ...] = (3, 7), target_dir: str | None = None,
+                      as_of: AsOf = None) -> DataFrame:
+    """Build a warehouse, then erase holders and their cards from all of it; (layer, table_name, rows) afterwards."""
+    target = target_dir or scratch_dir(spark, "warehouse")
+    store = TableStore(spark, target)
+    Warehouse(spark, source_dir, as_of).build(target, store)
+    counts = incremental.erase_cardholders(spark, target, list(customer_ids), as_of, store)
+    return spark.createDataFrame(counts, "layer string, table_name string, rows long")
 
 
 def transactions_partitioned_export(spark: SparkSession, source_dir: str,
                                     target_dir: str | None = None) -> DataFrame:
     """Clean transactions written partitioned by year and month; rows per partition."""
-    from paystar.plans.publish import export_partitioned
-
-    return export_partitioned(spark, _w(spark, source_dir).transactions,
+    return publish.export_partitioned(spark, _w(spark, source_dir).transactions,
                               target_dir or scratch_dir(spark, "transactions-by-month"))
 
 
@@ -281,6 +291,10 @@ def refund_rate_by_merchant(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.refund_rate_by_merchant(w.fact, w.dim_merchant)
 
 
+def category_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return affinity.category_affinity(_w(spark, source_dir).transactions)
+
+
 # Quality and audit
 def layer_row_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.layer_row_audit(_w(spark, source_dir))
@@ -356,6 +370,10 @@ def transaction_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFram
     return R.transaction_anomaly_scores(_w(spark, source_dir).transactions)
 
 
+def retry_recovery(spark: SparkSession, source_dir: str, window_hours: int = 24) -> DataFrame:
+    return retries.retry_recovery(spark.read.parquet(os.path.join(source_dir, "auth_log.parquet")), window_hours)
+
+
 # Estimates and samples
 def approx_distinct_customers_per_merchant(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.approx_distinct_customers_per_merchant(_w(spark, source_dir).transactions)

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-EXTRACTS = ["txn_extract", "user_extract", "card_extract", "mcc_extract"]
+EXTRACTS = ["txn_extract", "user_extract", "card_extract", "mcc_extract", "auth_log"]
 
 
 def duck(source_dir: str, sql: str, as_of: str | None = None):

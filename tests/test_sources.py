@@ -6,6 +6,7 @@ import pytest
 
 from paystar.sources.extracts import read_csv, read_extract
 from paystar.sources.schemas import raw_schema
+from paystar.sources.store import TableStore
 
 
 def test_csv_keeps_quoted_empty_apart_from_null(spark, tmp_dir):
@@ -64,4 +65,4 @@ def test_landing_replaces_and_counts(spark, tmp_dir):
     for _ in range(2):
         got = {r.entity: r.rows for r in queries.ingest_raw_extracts(spark, source, target).collect()}
     assert got == {"transactions": 2, "users": 1, "cards": 1, "mcc": 1}
-    assert spark.read.parquet(os.path.join(target, "transactions")).count() == 2
+    assert TableStore(spark, target).read("transactions").count() == 2

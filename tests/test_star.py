@@ -183,7 +183,8 @@ def test_cards_latest_per_number_and_null_numbers_collapse(spark, tmp_dir):
 def test_range_buckets_balance_outlier_ids(spark):
     from pyspark.sql import functions as F
 
-    from paystar.operators.tables import dense_key, range_bucket
+    from paystar.operators.stored import numbered
+    from paystar.operators.tables import range_bucket
 
     # Made-up ids: a dense run, one far outlier, repeats and NULLs.
     ids = list(range(1, 1001)) + [10 ** 12, 500, 500, None, None]
@@ -192,7 +193,7 @@ def test_range_buckets_balance_outlier_ids(spark):
              .count().collect()}
     assert sizes.pop(8) == 2
     assert len(sizes) == 8 and max(sizes.values()) <= 2 * 1003 / 8
-    keyed = dense_key(df, ["id"], "k", buckets=8).collect()
+    keyed = numbered(df, "k", [F.col("id").asc_nulls_last()]).collect()
     assert sorted(r.k for r in keyed) == list(range(1, len(ids) + 1))
     expect = sorted(ids, key=lambda v: (v is None, v or 0))
     assert [r.id for r in sorted(keyed, key=lambda r: r.k)] == expect
