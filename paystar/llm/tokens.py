@@ -9,7 +9,7 @@ the earlier files alone.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -26,6 +26,8 @@ from paystar.session import scratch_dir
 
 #: Distinct words whose ids an encoder remembers before it starts anew.
 REMEMBERED = 400_000
+#: Marks that end a word's letters or digits; no special token and no short form such as 's has them.
+MARKS = b'!"#$%&()*+,-./:;=?@[\\]^_`{}~'
 
 
 class Encoder:
@@ -45,6 +47,10 @@ class Encoder:
         self.letters.add_special_tokens([t for _, t in special])
         known = [w.encode().title() for w in sorted(self.whole.get_vocab())[:20_000] if w.isascii() and w.isalpha()]
         self.short_cut = all(map(np.array_equal, self._encode(self.whole, known), self._encode(self.letters, [w.lower() for w in known])))
+        # Marks after a letter are encoded apart from it, if that is what all marks show.
+        ends = [b"word" + MARKS[i:i + 1] for i in range(len(MARKS))]
+        (joined, _), (word, _), (marks, _) = (self._encode(self.whole, w) for w in (ends, [b"word"], [e[4:] for e in ends]))
+        self.marks = MARKS if np.array_equal(joined, [i for m in marks for i in (*word, m)]) else b""
         self._forget()
 
     def _encode(self, tokenizer: Tokenizer, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -69,19 +75,30 @@ class Encoder:
         if len(self.numbers) > REMEMBERED:
             self._forget()
         new = set().union(*words).difference(self.numbers)
-        plain = [w for w in new if w.isalpha()] if self.short_cut else []
-        other = list(new.difference(plain))
-        for words_of, tokenizer, part in ((plain, self.letters, [w.lower() for w in plain]), (other, self.whole, other)):
-            ids, sizes = self._encode(tokenizer, part)
-            self.numbers.update(zip(words_of, range(len(self.sizes), len(self.sizes) + len(part))))
-            self.ids, self.sizes = np.concatenate((self.ids, ids)), np.concatenate((self.sizes, sizes))
+        heads = {w: h for w in new if not w.isalpha() and (h := w.rstrip(self.marks)) != w and h[-1:].isalnum()} if self.marks else {}
+        parts = new.difference(heads).union(heads.values(), (w[len(h):] for w, h in heads.items())).difference(self.numbers)
+        plain = [w for w in parts if w.isalpha()] if self.short_cut else []
+        other = list(parts.difference(plain))
+        self._learn(plain, *self._encode(self.letters, [w.lower() for w in plain]))
+        self._learn(other, *self._encode(self.whole, other))
+        pairs = np.array([self.numbers[p] for w, h in heads.items() for p in (h, w[len(h):])], np.int64)
+        ids, sizes = self._ids(pairs)
+        self._learn(heads, ids, sizes.reshape(-1, 2).sum(1))
         self.ids[0] = end
         counts = np.array([len(text) + 1 for text in words], np.int64)
         number = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(chain(text, (b"",)) for text in words)), np.int64, int(counts.sum()))
+        out, length = self._ids(number)
+        return out, np.diff(np.cumsum(length)[np.cumsum(counts) - 1], prepend=0)
+
+    def _learn(self, words: Iterable[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.numbers.update(zip(words, range(len(self.sizes), len(self.sizes) + len(sizes))))
+        self.ids, self.sizes = np.concatenate((self.ids, ids)), np.concatenate((self.sizes, sizes))
+
+    def _ids(self, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words, given by number, one after another, and how many each has."""
         length = self.sizes[number]
-        after = np.cumsum(length)
-        out = self.ids[np.repeat((np.cumsum(self.sizes) - self.sizes)[number] - (after - length), length) + np.arange(length.sum())]
-        return out, np.diff(after[np.cumsum(counts) - 1], prepend=0)
+        first = (np.cumsum(self.sizes) - self.sizes)[number] - (np.cumsum(length) - length)
+        return self.ids[np.repeat(first, length) + np.arange(length.sum())], length
 
 
 @lru_cache(maxsize=1)

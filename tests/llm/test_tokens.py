@@ -31,7 +31,7 @@ def tokenizer_path():
 
 # Made-up odd texts: controls, combining marks, final sigma, special tokens, other spaces.
 ODD = ["", " \n", "It's  OK, isn't it?!", "a\x1cb c\x85d\xa0e f", " ̈x é ́", "ΟΔΟΣ ΟΔΟΣ. Σ", "<|endoftext|>x <|startoftext|> <|endoftext|", "İstanbul ǅ ﬁ ① 12½ 日本語 🙂🙂 ﻿",
-       "'s't 're 'S", "x" * 3000, "\x00 \x7f\x0b\x0c\r\t", "한글 ᄒ ᅡ ᆫ"]
+       "'s't 're 'S", "it's. rock', a'. 12. x_y_ é. ab<|endoftext|>. <|endoftext|. A-B- (x) [1]! '.", "x" * 3000, "\x00 \x7f\x0b\x0c\r\t", "한글 ᄒ ᅡ ᆫ"]
 
 
 def test_words_encode_like_whole_texts(rng):
