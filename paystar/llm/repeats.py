@@ -143,9 +143,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW, ti
     blocks = stored(base.select("key", "body").mapInArrow(
         _index_batches(window), "key long, place long, anchor long, content long"), "reference-blocks")
 
-    index = (blocks.groupBy("anchor")
-             .agg(F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
-             .where("n > 1").select("anchor", "mixed"))
+    # Stored, so that the join below may split an anchor that very many blocks share.
+    index = stored(blocks.groupBy("anchor")
+                   .agg(F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
+                   .where("n > 1").select("anchor", "mixed"), "recurring-anchors")
     met = stored(blocks.join(index, "anchor"), "recurring-blocks")
     # Blocks met in several forms: one row for each form, and a place to read it from.
     forms = stored(met.where("mixed").groupBy("anchor", "content")
