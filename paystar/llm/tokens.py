@@ -25,7 +25,7 @@ from paystar.llm.words import chunks
 from paystar.session import scratch_dir
 
 #: Distinct words whose ids an encoder remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 #: Marks that end a word's letters or digits; no special token and no short form such as 's has them.
 MARKS = b'!"#$%&()*+,-./:;=?@[\\]^_`{}~'
 
