@@ -46,14 +46,12 @@ def range_bucket(df: DataFrame, x: Column, buckets: int) -> Column:
     return F.when(x.isNull(), F.lit(buckets)).otherwise(below)
 
 
-def most_frequent(df: DataFrame, key: str, attrs: list[str], count_name: str = "_rows") -> DataFrame:
-    """The commonest ``attrs`` tuple per ``key``, with its row count.
+def commonest(counted: DataFrame, key: str, attrs: list[str], count_name: str) -> DataFrame:
+    """The commonest ``attrs`` tuple per ``key``, with its count, from counts per (key, attrs).
 
-    Ties go to the smallest values, NULLs last, compared by code point. Counting
-    per (key, attrs) first means a hot key contributes one row per distinct
-    tuple to the second aggregation.
+    Ties go to the smallest values, NULLs last, compared by code point. A hot key has one row
+    per distinct tuple here.
     """
-    counted = df.groupBy(key, *attrs).agg(F.count(F.lit(1)).alias(count_name))
     rank = F.struct(
         (-F.col(count_name)).alias("c"),
         *[x for a in attrs for x in (F.col(a).isNull().alias(f"{a}_null"),

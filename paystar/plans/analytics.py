@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystar.functions import measures as M
+from paystar.plans.clean import transaction_columns
 from paystar.operators.tables import value_ranks
 from paystar.plans import marts
 from paystar.session import checkpoint_dir
@@ -376,3 +377,39 @@ def masked_card_dimension(d_card: DataFrame) -> DataFrame:
     """The card dimension for analysts: last four digits only, no CVV."""
     return (d_card.withColumn("card_last4", F.right(F.col("card_number"), F.lit(4)))
             .select(*MASKED_CARD_COLUMNS))
+
+
+def credit_utilisation(transactions: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Each customer's net spending per month against the total credit limit of their cards.
+
+    ``holdings`` is the card-holdings mart. Refunds reduce the spending. Customers whose cards
+    have no limit get NULL instead of a share and are never over it.
+    """
+    monthly = (transactions.where(F.col("date").isNotNull())
+               .groupBy(F.col("client_id").alias("customer_id"), F.year("date").alias("year"), F.month("date").alias("month"))
+               .agg(M.net_or_zero().alias("net_spend")))
+    spend, limit = F.col("net_spend"), F.col("total_credit_limit")
+    return (monthly.join(holdings.select("customer_id", "total_credit_limit"), "customer_id")
+            .select("customer_id", "year", "month", "net_spend", "total_credit_limit", M.pct(spend, limit).alias("utilisation_pct"),
+                    F.coalesce(spend > limit, F.lit(False)).alias("over_limit"))
+            .orderBy("customer_id", "year", "month"))
+
+
+def revenue_restatement(raw: DataFrame, close_days: int = 5) -> DataFrame:
+    """Each month's revenue as first reported against all rows loaded by now.
+
+    The first report holds what was loaded before ``close_days`` days of the next month had
+    passed. Late and re-sent rows count each time, as they do in the warehouse.
+    """
+    rows = raw.where(F.col("id").isNotNull()).select(*transaction_columns(), "loaded_at").where(F.col("date").isNotNull())
+    closed = F.date_add(F.add_months(F.trunc("date", "month"), 1), close_days).cast(raw.schema["loaded_at"].dataType)
+    early = F.coalesce(F.col("loaded_at") < closed, F.lit(False))
+    zero = F.lit(0).cast(M.SUM)
+    first, now = F.col("reported_net_revenue"), F.col("current_net_revenue")
+    return (rows.groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
+            .agg(F.count_if(early).alias("reported_transactions"),
+                 F.coalesce(F.sum(F.when(early, F.col("amount"))), zero).cast(M.SUM).alias("reported_net_revenue"),
+                 M.n().alias("current_transactions"), M.net_or_zero().alias("current_net_revenue"))
+            .withColumn("restated_net_revenue", (now - first).cast(M.SUM))
+            .withColumn("restated_pct", M.pct(F.col("restated_net_revenue"), F.abs(first)))
+            .orderBy("year", "month"))

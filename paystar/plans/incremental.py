@@ -2,20 +2,23 @@
 
 Holder and card deliveries are merged into clean tables in key buckets; only buckets with a
 delivered key are written anew. New transactions are appended to the fact with surrogate
-keys that continue after the existing ones, extending the calendar and merchant dimensions
-only with days and merchants not seen before, so every existing key stays valid.
+keys that continue after the existing ones; the calendar and the merchants grow, and every
+existing key stays valid. Each load adds its own sums to the stored summaries, from which the
+marts are made again without reading earlier transactions.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.functions.numbers import truncated_int
 from paystar.operators.stored import numbered, passing, stored
-from paystar.plans import clean, star
+from paystar.operators.tables import commonest
+from paystar.plans import clean, marts, star
 from paystar.plans.warehouse import Warehouse
 from paystar.sources.store import TableStore, bucket_of
 
@@ -44,7 +47,7 @@ def merge(store: TableStore, table: str, delivery: DataFrame, key: str) -> int:
             new_key = fresh.select(F.col(key).alias("_key"))
             kept = store.open(old).join(new_key, F.col(key).eqNullSafe(F.col("_key")), "left_anti")
             fresh = kept.unionByName(fresh)
-        store.publish(store.write_buckets(table, fresh, F.col(key), parts[0].buckets), keep_buckets=True)
+        store.publish([], added=store.write_buckets(table, fresh, F.col(key), parts[0].buckets))
     return len(hit)
 
 
@@ -80,36 +83,76 @@ def new_days(d_date: DataFrame, transactions: DataFrame) -> DataFrame:
     return _continue_keys(base.drop("date_key"), d_date, "date_key", ["full_date"])
 
 
-def new_merchants(d_merchant: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Merchants first seen in ``transactions``, with keys after the existing ones.
+def grown_merchants(d_merchant: DataFrame, places: DataFrame) -> DataFrame:
+    """All merchants at their commonest place by now; new ones get keys after the existing ones.
 
-    Existing merchants keep their row and location.
+    ``places`` may hold the counts of several loads.
     """
-    located = star.merchant_locations(transactions).drop("chosen_rows")
-    fresh = located.join(d_merchant.select("merchant_id"), "merchant_id", "left_anti")
-    return _continue_keys(fresh, d_merchant, "merchant_key", ["merchant_id"])
+    counted = places.groupBy("merchant_id", *star.PLACE).agg(F.sum("chosen_rows").alias("chosen_rows"))
+    located = commonest(counted, "merchant_id", star.PLACE, "chosen_rows").drop("chosen_rows")
+    fresh = located.join(d_merchant, "merchant_id", "left_anti")
+    known = located.join(d_merchant.select("merchant_id", "merchant_key"), "merchant_id").select(*d_merchant.columns)
+    return known.unionByName(_continue_keys(fresh, d_merchant, "merchant_key", ["merchant_id"]))
 
 
 def incremental_fact_load(spark: SparkSession, warehouse_dir: str, new_raw: DataFrame) -> DataFrame:
     """Append newly loaded transactions to a warehouse built by ``Warehouse.build``; rows added per table.
 
-    The new raw rows, calendar days, merchants and fact rows become current together;
-    existing rows and keys are untouched. Rows of a source file and load time that the
-    warehouse already has are left out, so repeating a load adds nothing.
+    The new raw rows, calendar days, merchants, fact rows and summaries become current together;
+    existing keys are untouched, and a merchant's place follows all its rows. Rows of a source
+    file and load time that the warehouse already has are left out, so repeating a load adds
+    nothing. ``refresh_marts`` then brings the marts up to date.
     """
     store, w = TableStore(spark, warehouse_dir), Warehouse.from_built(spark, warehouse_dir)
-    load = ["src_file", "loaded_at"]
+    tables, now = ["dim_date", "dim_merchant", "fact_transactions"], store.current()
     with passing(spark):
-        raw = stored(new_raw.join(w.raw("transactions").select(*load).distinct(), load, "left_anti").select(*new_raw.columns), "new-load")
-        txns = clean.clean_transactions(raw)
-        added = [store.add("raw/transactions", raw), store.add("clean/transactions", txns)]
-        for name, fresh in (("dim_date", new_days(w.dim_date, txns)), ("dim_merchant", new_merchants(w.dim_merchant, txns))):
-            added.append(store.add(f"star/{name}", fresh))
-        d_date, d_merchant = (store.open([*store.current()[p.table], p]) for p in added[2:])
-        rows = star.fact_rows(txns, d_date, w.dim_customer, w.dim_card, d_merchant, w.dim_mcc)
-        added.append(store.add("star/fact_transactions", _continue_keys(rows, w.fact_transactions, "transaction_key", [], "bigint")))
-        store.publish(added, keep_buckets=True)
-    return spark.createDataFrame([(p.table.split("/")[1], p.rows) for p in added[2:]], "table_name string, rows_added bigint")
+        known = w.raw("transactions").select(F.col("src_file").alias("_file"), F.col("loaded_at").alias("_time")).distinct()
+        same = F.col("src_file").eqNullSafe(F.col("_file")) & F.col("loaded_at").eqNullSafe(F.col("_time"))
+        raw = stored(new_raw.join(known, same, "left_anti"), "new-load")
+        if raw.isEmpty():
+            return spark.createDataFrame([(t, 0) for t in tables], "table_name string, rows_added bigint")
+        added = {name: store.add(name, rows) for name, rows in (("raw/transactions", raw), ("clean/transactions", clean.clean_transactions(raw)))}
+        txns = store.open([added["clean/transactions"]])
+        added["star/dim_date"] = store.add("star/dim_date", new_days(w.dim_date, txns))
+        added["summary/places"] = store.add("summary/places", star.merchant_places(txns))
+        everything = lambda name: store.open([*now[name], added[name]])
+        merchants = store.write("star/dim_merchant", grown_merchants(w.dim_merchant, everything("summary/places")))
+        d_date = everything("star/dim_date")
+        rows = star.fact_rows(txns, d_date, w.dim_customer, w.dim_card, store.open(merchants), w.dim_mcc)
+        fact = store.add("star/fact_transactions", _continue_keys(rows, w.fact_transactions, "transaction_key", [], "bigint"))
+        sums = [store.add(f"summary/{name}", rows) for name, rows in marts.summaries(store.open([fact]), d_date).items()]
+        store.publish(merchants, added=[*added.values(), fact, *sums])
+    more = merchants[0].rows - sum(p.rows for p in now["star/dim_merchant"])
+    return spark.createDataFrame(list(zip(tables, [added["star/dim_date"].rows, more, fact.rows])), "table_name string, rows_added bigint")
+
+
+def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row: how many rows ``new`` has, has more than ``old``, and lacks.
+
+    Equal rows pair off one to one, NULL equal to NULL, so repeated rows count each time.
+    """
+    both = old.select("*", F.lit(0).alias("_new"), F.lit(-1).alias("_more")).unionByName(new.select("*", F.lit(1).alias("_new"), F.lit(1).alias("_more")))
+    kinds = both.groupBy(*old.columns).agg(F.sum("_new").alias("_new"), F.sum("_more").alias("_more"))
+    total = lambda x: F.coalesce(F.sum(x), F.lit(0)).cast("bigint")
+    return kinds.agg(total(F.col("_new")).alias("rows"), total(F.greatest("_more", F.lit(0))).alias("added_rows"),
+                     total(F.greatest(-F.col("_more"), F.lit(0))).alias("removed_rows"))
+
+
+def refresh_marts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Bring the stored marts up to date with the fact; rows, added and removed rows of each.
+
+    Marts are made from the summaries, which hold every load's sums. Only the suspicious
+    transactions read the fact, since each new sale moves its customer's mean. All marts become
+    current together. Without a new load nothing changes.
+    """
+    store, w = TableStore(spark, warehouse_dir), Warehouse.from_built(spark, warehouse_dir)
+    old, parts = store.current(), []
+    with passing(spark):
+        for name in w.MARTS:
+            parts += store.write(f"mart/{name}", w.rows_of("mart", name))
+    store.publish(parts)
+    changes = [changed_rows(store.open(old[p.table]), store.open([p])).select(F.lit(p.table.split("/")[1]).alias("mart_name"), "*") for p in parts]
+    return reduce(DataFrame.unionByName, changes)
 
 
 def erase_cardholders(spark: SparkSession, warehouse_dir: str, customer_ids: list[int], as_of=None, store: TableStore | None = None) -> list[tuple[str, str, int]]:
@@ -127,7 +170,7 @@ def erase_cardholders(spark: SparkSession, warehouse_dir: str, customer_ids: lis
     gone = raw["cards"].where(listed("client_id")).select(truncated_int(F.col("id")).alias("_card")).where("_card is not null").distinct()
     if raw["users"].where(listed("id")).isEmpty() and gone.isEmpty() and raw["transactions"].where(listed("client_id")).isEmpty():
         rows = store.current()
-        return [(layer, table, sum(p.rows for p in rows[f"{layer}/{table}"])) for layer, table, _ in Warehouse(spark, warehouse_dir).steps() if layer != "quality"]
+        return [(layer, table, sum(p.rows for p in rows[f"{layer}/{table}"])) for layer, table, _ in Warehouse(spark, warehouse_dir).steps() if layer in Warehouse.LAYERS]
     hit = listed("client_id") | F.col("_card").isNotNull()
     names = raw["transactions"].columns
     without = [F.when(~hit, F.col(c)).alias(c) if c in ("client_id", "card_id") else F.col(c) for c in names]

@@ -18,60 +18,79 @@ def _errored() -> F.Column:
     return F.col("errors") != "N/A"
 
 
-def _partial(fact: DataFrame, *keys: str) -> DataFrame:
-    """The shared measures per surrogate keys, before dimensions are joined.
+COUNTS = ["total_transactions", "refund_count", "_sale_count"]
+SUMS = ["gross_revenue", "total_refund_amount", "net_revenue"]
 
-    A merchant with a large share of the rows then meets its dimension as one row per group.
+
+def summary(rows: DataFrame, *keys: str) -> DataFrame:
+    """The shared measures for each group of ``keys``, from fact rows or from finer summaries.
+
+    Summaries of separate loads add up: their union, summarised again, equals the summary of
+    all rows. A merchant with a large share of the rows meets its dimension as a few rows.
+    With ``full_date`` among the columns, the first and last day are kept too.
     """
-    sale = F.when(~F.col("is_refund"), F.col("amount"))
-    return fact.groupBy(*keys).agg(
-        M.n().alias("total_transactions"), M.gross().alias("gross_revenue"), M.net().alias("net_revenue"),
-        M.refunds().alias("refund_count"), F.sum(sale).alias("_sales"), F.count(sale).alias("_sale_count"))
+    if _summed(rows):
+        measures = [F.sum(c).cast("bigint").alias(c) for c in COUNTS] + [F.sum(c).cast(M.SUM).alias(c) for c in SUMS]
+        first, last = "first_transaction_date", "last_transaction_date"
+    else:
+        sales = F.count(F.when(~F.col("is_refund"), F.col("amount")))
+        measures = [M.n().alias("total_transactions"), M.refunds().alias("refund_count"), sales.alias("_sale_count"),
+                    M.gross().alias("gross_revenue"), M.refunded().alias("total_refund_amount"), M.net().alias("net_revenue")]
+        first = last = "full_date"
+    if first in rows.columns:
+        measures += [F.min(first).alias("first_transaction_date"), F.max(last).alias("last_transaction_date")]
+    return rows.groupBy(*keys).agg(*measures)
+
+
+def _summed(rows: DataFrame) -> bool:
+    return "_sale_count" in rows.columns
+
+
+def _avg_sale() -> F.Column:
+    return M.exact_mean(F.col("gross_revenue"), F.col("_sale_count")).alias("avg_transaction_amount")
 
 
-def _total(name: str) -> F.Column:
-    """A measure of ``_partial`` over coarser groups."""
-    if name == "avg_transaction_amount":
-        return M.exact_mean(F.sum("_sales"), F.sum("_sale_count")).alias(name)
-    return F.sum(name).cast(M.SUM if name.endswith("revenue") else "bigint").alias(name)
+def with_day(fact: DataFrame, d_date: DataFrame) -> DataFrame:
+    """Fact rows with their day, and whether they have one."""
+    return fact.join(d_date.select("date_key", "full_date"), "date_key", "left").withColumn("dated", F.col("full_date").isNotNull())
+
+
+def summaries(fact: DataFrame, d_date: DataFrame) -> dict[str, DataFrame]:
+    """What to keep of the fact so that marts can follow later loads without reading it again.
+
+    Each mart function takes the summary in place of the fact.
+    """
+    return {"by_day": summary(fact, "mcc_key", "date_key"),
+            "by_merchant": summary(fact, "merchant_key", "mcc_key", "errors"),
+            "by_customer": summary(with_day(fact, d_date), "customer_key", "use_chip", "dated")}
 
 
 def finance_monthly(fact: DataFrame, d_date: DataFrame) -> DataFrame:
     """Revenue and refund rate by calendar month."""
-    dates = F.broadcast(d_date.select("date_key", "year", "month", "month_name"))
-    return (fact.join(dates, "date_key")
-            .groupBy("year", "month", "month_name")
-            .agg(M.n().alias("total_transactions"),
-                 M.gross().alias("gross_revenue"),
-                 M.refunded().alias("total_refund_amount"),
-                 M.net().alias("net_revenue"),
-                 M.refunds().alias("refund_count"))
-            .withColumn("refund_rate_pct", M.pct(F.col("refund_count"), F.col("total_transactions")))
+    dates = d_date.select("date_key", "year", "month", "month_name")
+    return (summary(summary(fact, "date_key").join(dates, "date_key"), "year", "month", "month_name")
+            .select("year", "month", "month_name", "total_transactions", "gross_revenue",
+                    "total_refund_amount", "net_revenue", "refund_count",
+                    M.pct(F.col("refund_count"), F.col("total_transactions")).alias("refund_rate_pct"))
             .orderBy("year", "month"))
 
 
 def finance_by_state(fact: DataFrame, d_merchant: DataFrame) -> DataFrame:
     """Revenue by the merchant's dimension state, 'N/A' excluded, with share of total."""
-    merchants = d_merchant.select("merchant_key", "merchant_state")
-    by_state = (_partial(fact, "merchant_key").join(merchants, "merchant_key")
-                .where(F.col("merchant_state") != "N/A")
-                .groupBy("merchant_state")
-                .agg(*map(_total, ["total_transactions", "gross_revenue", "net_revenue", "refund_count"])))
+    merchants = d_merchant.select("merchant_key", "merchant_state").where(F.col("merchant_state") != "N/A")
+    by_state = summary(summary(fact, "merchant_key").join(merchants, "merchant_key"), "merchant_state")
     # One row per state: the window over the whole (small) aggregate is bounded.
     total = F.sum("net_revenue").over(Window.partitionBy())
-    return (by_state.withColumn("pct_of_total_revenue", M.pct(F.col("net_revenue"), total))
+    return (by_state.select("merchant_state", "total_transactions", "gross_revenue", "net_revenue", "refund_count",
+                            M.pct(F.col("net_revenue"), total).alias("pct_of_total_revenue"))
             .orderBy(F.col("net_revenue").desc_nulls_first(), "merchant_state"))
 
 
 def finance_by_category(fact: DataFrame, d_mcc: DataFrame) -> DataFrame:
     """Spending per category code with the average sale."""
-    codes = F.broadcast(d_mcc.select("mcc_key", "mcc_code", F.col("description").alias("category")))
-    return (fact.join(codes, "mcc_key")
-            .groupBy("mcc_code", "category")
-            .agg(M.n().alias("total_transactions"),
-                 M.gross().alias("gross_revenue"),
-                 M.net().alias("net_revenue"),
-                 M.avg_sale().alias("avg_transaction_amount"))
+    codes = d_mcc.select("mcc_key", "mcc_code", F.col("description").alias("category"))
+    return (summary(summary(fact, "mcc_key").join(codes, "mcc_key"), "mcc_code", "category")
+            .select("mcc_code", "category", "total_transactions", "gross_revenue", "net_revenue", _avg_sale())
             .orderBy(F.col("net_revenue").desc_nulls_first(), "mcc_code"))
 
 
@@ -81,21 +100,13 @@ LTV_ATTRS = ["gender", "current_age", "employment_status", "education_level", "y
 
 def customer_ltv(fact: DataFrame, d_customer: DataFrame, d_date: DataFrame) -> DataFrame:
     """Lifetime value per customer; idle customers are absent."""
-    dates = F.broadcast(d_date.select("date_key", "full_date"))
-    per_key = (fact.join(dates, "date_key")
-               .where(F.col("customer_key").isNotNull())
-               .groupBy("customer_key")
-               .agg(M.n().alias("total_transactions"),
-                    M.gross().alias("lifetime_spend"),
-                    M.refunded().alias("total_refunded"),
-                    M.avg_sale().alias("avg_transaction_amount"),
-                    F.min("full_date").alias("first_transaction_date"),
-                    F.max("full_date").alias("last_transaction_date")))
+    rows = fact if _summed(fact) else with_day(fact, d_date)
+    per_key = summary(rows.where(F.col("customer_key").isNotNull() & F.col("dated")), "customer_key")
     customers = d_customer.select("customer_key", "customer_id", *LTV_ATTRS)
     return (per_key.join(customers, "customer_key")
-            .select("customer_id", *LTV_ATTRS, "total_transactions", "lifetime_spend",
-                    "total_refunded", "avg_transaction_amount", "first_transaction_date",
-                    "last_transaction_date")
+            .select("customer_id", *LTV_ATTRS, "total_transactions", F.col("gross_revenue").alias("lifetime_spend"),
+                    F.col("total_refund_amount").alias("total_refunded"), _avg_sale(),
+                    "first_transaction_date", "last_transaction_date")
             .orderBy(F.col("lifetime_spend").desc_nulls_first(), "customer_id"))
 
 
@@ -104,15 +115,13 @@ def customer_channel(fact: DataFrame, d_customer: DataFrame) -> DataFrame:
     online = F.col("use_chip") == "Online"
     store = F.col("use_chip") == "In-Store"
     zero = F.lit(0).cast(M.SUM)
-    per_key = (fact.where(F.col("customer_key").isNotNull())
+    rows = lambda channel: F.coalesce(F.sum(F.when(channel, F.col("total_transactions"))), F.lit(0))
+    spend = lambda channel: F.coalesce(F.sum(F.when(channel, F.col("net_revenue"))), zero).cast(M.SUM)
+    per_key = (summary(fact.where(F.col("customer_key").isNotNull()), "customer_key", "use_chip")
                .groupBy("customer_key")
-               .agg(F.count_if(online).alias("online_transactions"),
-                    F.count_if(store).alias("instore_transactions"),
-                    F.coalesce(F.sum(F.when(online, F.col("amount"))), zero).cast(M.SUM)
-                    .alias("online_spend"),
-                    F.coalesce(F.sum(F.when(store, F.col("amount"))), zero).cast(M.SUM)
-                    .alias("instore_spend"),
-                    M.n().alias("_rows")))
+               .agg(rows(online).alias("online_transactions"), rows(store).alias("instore_transactions"),
+                    spend(online).alias("online_spend"), spend(store).alias("instore_spend"),
+                    F.sum("total_transactions").alias("_rows")))
     customers = d_customer.select("customer_key", "customer_id")
     return (per_key.join(customers, "customer_key")
             .select("customer_id", "online_transactions", "instore_transactions", "online_spend",
@@ -164,7 +173,8 @@ def suspicious_transactions(fact: DataFrame, d_date: DataFrame, d_card: DataFram
     """
     stats = (fact.where(~F.col("is_refund") & F.col("customer_key").isNotNull())
              .groupBy("customer_key")
-             .agg(F.avg(F.col("amount").cast("double")).alias("customer_avg_amount"),
+             # The exact sum gives the same mean in whatever order rows are read.
+             .agg(F.try_divide(F.sum("amount").cast("double"), F.count("amount")).alias("customer_avg_amount"),
                   F.stddev_samp(F.col("amount")).alias("_std")))
     dates = F.broadcast(d_date.select("date_key", "full_date"))
     cards = d_card.select("card_key", "card_on_dark_web")
@@ -186,23 +196,20 @@ def suspicious_transactions(fact: DataFrame, d_date: DataFrame, d_card: DataFram
 def merchant_performance(fact: DataFrame, d_merchant: DataFrame, d_mcc: DataFrame) -> DataFrame:
     """Per merchant and category description; unknown codes form a NULL category."""
     merchants = d_merchant.select("merchant_key", "merchant_id", "merchant_city", "merchant_state")
-    codes = F.broadcast(d_mcc.select("mcc_key", F.col("description").alias("category")))
-    return (_partial(fact, "merchant_key", "mcc_key").join(merchants, "merchant_key")
-            .join(codes, "mcc_key", "left")
-            .groupBy("merchant_id", "merchant_city", "merchant_state", "category")
-            .agg(*map(_total, ["total_transactions", "gross_revenue", "net_revenue", "refund_count",
-                               "avg_transaction_amount"]))
+    codes = d_mcc.select("mcc_key", F.col("description").alias("category"))
+    named = summary(fact, "merchant_key", "mcc_key").join(merchants, "merchant_key").join(codes, "mcc_key", "left")
+    return (summary(named, "merchant_id", "merchant_city", "merchant_state", "category")
+            .select("merchant_id", "merchant_city", "merchant_state", "category", "total_transactions",
+                    "gross_revenue", "net_revenue", "refund_count", _avg_sale())
             .orderBy(F.col("total_transactions").desc_nulls_first(), "merchant_id",
                      F.col("category").asc_nulls_last()))
 
 
 def industry_growth(fact: DataFrame, d_mcc: DataFrame, d_date: DataFrame) -> DataFrame:
     """Year-over-year net revenue growth per category code."""
-    codes = F.broadcast(d_mcc.select("mcc_key", "mcc_code", F.col("description").alias("category")))
-    dates = F.broadcast(d_date.select("date_key", "year"))
-    yearly = (fact.join(codes, "mcc_key").join(dates, "date_key")
-              .groupBy("mcc_code", "category", "year")
-              .agg(M.n().alias("total_transactions"), M.net().alias("net_revenue")))
+    codes = d_mcc.select("mcc_key", "mcc_code", F.col("description").alias("category"))
+    years = summary(fact, "mcc_key", "date_key").join(codes, "mcc_key").join(d_date.select("date_key", "year"), "date_key")
+    yearly = summary(years, "mcc_code", "category", "year").select("mcc_code", "category", "year", "total_transactions", "net_revenue")
     # Partitioned by code: one row per (code, year), bounded by the calendar span.
     w = Window.partitionBy("mcc_code").orderBy("year")
     prior = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("net_revenue").over(w))
@@ -217,9 +224,9 @@ def merchant_errors(fact: DataFrame, d_merchant: DataFrame) -> DataFrame:
     """Merchants with at least one errored row: count, rate and distinct error strings."""
     merchants = d_merchant.select("merchant_key", "merchant_id", "merchant_city", "merchant_state")
     err = _errored()
-    per_key = (fact.groupBy("merchant_key")
-               .agg(M.n().alias("total_transactions"),
-                    F.count_if(err).alias("error_count"),
+    per_key = (summary(fact, "merchant_key", "errors").groupBy("merchant_key")
+               .agg(F.sum("total_transactions").alias("total_transactions"),
+                    F.coalesce(F.sum(F.when(err, F.col("total_transactions"))), F.lit(0)).alias("error_count"),
                     F.array_join(F.array_sort(F.collect_set(F.when(err, F.col("errors")))), ", ")
                     .alias("error_types"))
                .where(F.col("error_count") > 0))
@@ -233,11 +240,9 @@ def merchant_errors(fact: DataFrame, d_merchant: DataFrame) -> DataFrame:
 
 def revenue_by_geography(fact: DataFrame, d_merchant: DataFrame) -> DataFrame:
     """Revenue by the merchant's dimension state and city, 'N/A' states excluded."""
-    merchants = d_merchant.select("merchant_key", "merchant_state", "merchant_city")
-    return (_partial(fact, "merchant_key").join(merchants, "merchant_key")
-            .where(F.col("merchant_state") != "N/A")
-            .groupBy("merchant_state", "merchant_city")
-            .agg(*map(_total, ["total_transactions", "gross_revenue", "net_revenue",
-                               "avg_transaction_amount", "refund_count"]))
+    merchants = d_merchant.select("merchant_key", "merchant_state", "merchant_city").where(F.col("merchant_state") != "N/A")
+    return (summary(summary(fact, "merchant_key").join(merchants, "merchant_key"), "merchant_state", "merchant_city")
+            .select("merchant_state", "merchant_city", "total_transactions", "gross_revenue", "net_revenue",
+                    _avg_sale(), "refund_count")
             .orderBy(F.col("net_revenue").desc_nulls_first(), "merchant_state",
                      F.col("merchant_city").asc_nulls_last()))

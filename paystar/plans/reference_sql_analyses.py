@@ -497,7 +497,17 @@ FROM buys a JOIN buys b ON a.client_id = b.client_id AND a.mcc < b.mcc
 JOIN sizes x ON x.mcc = a.mcc JOIN sizes y ON y.mcc = b.mcc
 GROUP BY a.mcc, b.mcc""")
 
+CREDIT_UTILISATION_SQL = with_warehouse(f"""
+SELECT *, {pct('net_spend', 'total_credit_limit')} AS utilisation_pct,
+       coalesce(net_spend > total_credit_limit, false) AS over_limit
+FROM (SELECT t.client_id AS customer_id, year(t.date) AS year, month(t.date) AS month,
+             {_d('coalesce(sum(t.amount), 0)')} AS net_spend, {_d('any_value(l.total)')} AS total_credit_limit
+      FROM clean_transactions t JOIN dim_customer c ON t.client_id = c.customer_id
+      LEFT JOIN (SELECT client_id, sum(credit_limit) AS total FROM dim_card GROUP BY 1) l ON l.client_id = t.client_id
+      WHERE t.date IS NOT NULL GROUP BY 1, 2, 3)""")
+
 ORACLE_NAMES = [
+    "credit_utilisation",
     "retry_recovery", "category_affinity",
     "ingest_raw_extracts", "transaction_date_bounds", "daily_revenue", "weekday_revenue",
     "monthly_channel_mix", "card_brand_spend", "spend_by_demographic", "issuer_bank_portfolio",

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystar.functions import measures as M
-from paystar.session import checkpoint_dir
+from paystar.operators.components import connected_components
+from paystar.operators.stored import stored
 
 
 def card_daily_velocity(transactions: DataFrame, max_per_day: int = 10) -> DataFrame:
@@ -113,53 +114,26 @@ def error_type_counts(transactions: DataFrame) -> DataFrame:
             .orderBy(F.col("transactions").desc(), "error_type", "use_chip"))
 
 
-def shared_card_rings(transactions: DataFrame, max_iterations: int | None = None) -> DataFrame:
+def shared_card_rings(transactions: DataFrame) -> DataFrame:
     """Customers linked through cards used by more than one customer, as rings.
 
-    Connected components by minimum-label propagation over the customer-card
-    graph: each round a card takes the smallest label of its customers and each
-    customer the smallest label of its cards, until no label changes. Only
-    cards with two or more customers are edges, and each round's labels are
-    checkpointed to the shared checkpoint folder, so lineage stays short. The
-    rounds needed grow with the longest chain of shared cards; with
-    ``max_iterations`` set, an unfinished propagation raises rather than
-    returning partial rings.
+    Each customer of a shared card is linked to the card's smallest customer, so a card with
+    many customers costs one link for each. The steps needed grow with the logarithm of the
+    longest chain of shared cards.
     """
-    import itertools
-
-    spark = transactions.sparkSession
-    checkpoint_dir(spark)
-    edges = (transactions.where(F.col("client_id").isNotNull() & F.col("card_id").isNotNull())
-             .select("client_id", "card_id").distinct())
-    shared = (edges.groupBy("card_id").agg(F.count(F.lit(1)).alias("_owners"))
-              .where(F.col("_owners") >= 2).select("card_id"))
-    links = edges.join(shared, "card_id").checkpoint()
-    labels = links.select("client_id").distinct().withColumn("ring_id", F.col("client_id"))
-    labels = labels.checkpoint()
-    rounds = itertools.count() if max_iterations is None else range(max_iterations)
-    changed = 1
-    for _ in rounds:
-        card_label = (links.join(labels, "client_id")
-                      .groupBy("card_id").agg(F.min("ring_id").alias("_card_ring")))
-        proposal = (links.join(card_label, "card_id")
-                    .groupBy("client_id").agg(F.min("_card_ring").alias("_proposal")))
-        updated = (labels.join(proposal, "client_id", "left")
-                   .select("client_id",
-                           F.least("ring_id", F.coalesce("_proposal", "ring_id")).alias("ring_id"),
-                           (F.col("_proposal") < F.col("ring_id")).alias("_changed")))
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    if changed:
-        raise RuntimeError(f"card rings still changing after {max_iterations} rounds")
-    sizes = labels.groupBy("ring_id").agg(F.count(F.lit(1)).alias("ring_size"))
-    ring_cards = (links.join(labels, "client_id").select("card_id", "ring_id").distinct()
-                  .groupBy("ring_id").agg(F.count(F.lit(1)).alias("shared_cards")))
-    return (labels.join(sizes, "ring_id").join(ring_cards, "ring_id")
-            .where(F.col("ring_size") >= 2)
-            .select("client_id", F.col("ring_id").cast("int"), "ring_size", "shared_cards")
+    used = (transactions.where(F.col("client_id").isNotNull() & F.col("card_id").isNotNull())
+            .select("client_id", "card_id").distinct())
+    shared = (used.groupBy("card_id").agg(F.min("client_id").alias("_first"), F.count(F.lit(1)).alias("_owners"))
+              .where(F.col("_owners") >= 2).drop("_owners"))
+    links = stored(used.join(shared, "card_id"), "shared-cards")
+    found = connected_components(links.select(F.col("client_id").cast("long").alias("u"), F.col("_first").cast("long").alias("v")))
+    rings = found.select(F.col("u").cast("int").alias("client_id"), F.col("root").cast("int").alias("ring_id"))
+    sizes = rings.groupBy("ring_id").agg(F.count(F.lit(1)).alias("ring_size"))
+    # A card's smallest customer stands for the card, once.
+    cards = (links.where(F.col("client_id") == F.col("_first")).join(rings, "client_id")
+             .groupBy("ring_id").agg(F.count(F.lit(1)).alias("shared_cards")))
+    return (rings.join(sizes, "ring_id").join(cards, "ring_id")
+            .select("client_id", "ring_id", "ring_size", "shared_cards")
             .orderBy("ring_id", "client_id"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paystar.functions.dates import day_name, iso_weekday, month_name
 from paystar.operators.stored import numbered
-from paystar.operators.tables import calendar, most_frequent
+from paystar.operators.tables import calendar, commonest
 
 
 def dim_date(transactions: DataFrame) -> DataFrame:
@@ -68,10 +68,18 @@ def dim_card(cards: DataFrame) -> DataFrame:
     return keyed.select(F.col("card_key").cast("int"), "card_id", *CARD_COLUMNS)
 
 
+PLACE = ["merchant_city", "merchant_state"]
+
+
+def merchant_places(transactions: DataFrame) -> DataFrame:
+    """How many rows put each merchant at each place; counts of separate loads add up."""
+    return (transactions.where(F.col("merchant_id").isNotNull())
+            .groupBy("merchant_id", *PLACE).agg(F.count(F.lit(1)).alias("chosen_rows")))
+
+
 def merchant_locations(transactions: DataFrame) -> DataFrame:
     """Each merchant's commonest (city, state) pair, with the rows carrying it."""
-    rows = transactions.where(F.col("merchant_id").isNotNull())
-    return most_frequent(rows, "merchant_id", ["merchant_city", "merchant_state"], "chosen_rows")
+    return commonest(merchant_places(transactions), "merchant_id", PLACE, "chosen_rows")
 
 
 def dim_merchant(transactions: DataFrame) -> DataFrame:

@@ -106,21 +106,28 @@ class Warehouse:
         """The stored fact, with its dense ``transaction_key``."""
         return self._table("fact_transactions", lambda: star.with_transaction_key(self.fact))
 
+    def _summed(self, name: str) -> DataFrame:
+        """A stored summary of the fact, or the fact itself."""
+        return self._given[name] if name in self._given else self.fact
+
+    def _summary(self, name: str) -> DataFrame:
+        return star.merchant_places(self.transactions) if name == "places" else marts.summaries(self.fact, self.dim_date)[name]
+
     # marts
     def finance_monthly(self) -> DataFrame:
-        return marts.finance_monthly(self.fact, self.dim_date)
+        return marts.finance_monthly(self._summed("by_day"), self.dim_date)
 
     def finance_by_state(self) -> DataFrame:
-        return marts.finance_by_state(self.fact, self.dim_merchant)
+        return marts.finance_by_state(self._summed("by_merchant"), self.dim_merchant)
 
     def finance_by_category(self) -> DataFrame:
-        return marts.finance_by_category(self.fact, self.dim_mcc)
+        return marts.finance_by_category(self._summed("by_day"), self.dim_mcc)
 
     def customer_ltv(self) -> DataFrame:
-        return marts.customer_ltv(self.fact, self.dim_customer, self.dim_date)
+        return marts.customer_ltv(self._summed("by_customer"), self.dim_customer, self.dim_date)
 
     def customer_channel(self) -> DataFrame:
-        return marts.customer_channel(self.fact, self.dim_customer)
+        return marts.customer_channel(self._summed("by_customer"), self.dim_customer)
 
     def customer_cards(self) -> DataFrame:
         return marts.customer_cards(self.dim_customer, self.dim_card)
@@ -133,27 +140,39 @@ class Warehouse:
                                              self.dim_customer)
 
     def merchant_performance(self) -> DataFrame:
-        return marts.merchant_performance(self.fact, self.dim_merchant, self.dim_mcc)
+        return marts.merchant_performance(self._summed("by_merchant"), self.dim_merchant, self.dim_mcc)
 
     def industry_growth(self) -> DataFrame:
-        return marts.industry_growth(self.fact, self.dim_mcc, self.dim_date)
+        return marts.industry_growth(self._summed("by_day"), self.dim_mcc, self.dim_date)
 
     def merchant_errors(self) -> DataFrame:
-        return marts.merchant_errors(self.fact, self.dim_merchant)
+        return marts.merchant_errors(self._summed("by_merchant"), self.dim_merchant)
 
     def revenue_by_geography(self) -> DataFrame:
-        return marts.revenue_by_geography(self.fact, self.dim_merchant)
+        return marts.revenue_by_geography(self._summed("by_merchant"), self.dim_merchant)
 
     MARTS = ["finance_monthly", "finance_by_state", "finance_by_category", "customer_ltv",
              "customer_channel", "customer_cards", "suspicious_transactions",
              "merchant_performance", "industry_growth", "merchant_errors",
              "revenue_by_geography"]
+    SUMMARIES = ["places", "by_day", "by_merchant", "by_customer"]
     DIMENSIONS = ["dim_date", "dim_customer", "dim_card", "dim_merchant", "dim_mcc"]
 
+    #: The layers for readers; the quarantine and the summaries serve upkeep.
+    LAYERS = ["raw", "clean", "star", "mart"]
+
+    def rows_of(self, layer: str, table: str) -> DataFrame:
+        """A table of a layer as a plan."""
+        if layer in ("raw", "summary"):
+            return self.raw(table) if layer == "raw" else self._summary(table)
+        made = getattr(self, table)
+        return made() if callable(made) else made
+
     def steps(self) -> list[tuple[str, str, str]]:
         """(layer, table, name within this object) of every table, in the order of building."""
         return ([("raw", e, f"raw_{e}") for e in ENTITIES] + [("quality", "quarantine", "quarantine")] + [("clean", e, e) for e in ENTITIES]
-                + [("star", t, t) for t in [*self.DIMENSIONS, "fact_transactions"]] + [("mart", t, t) for t in self.MARTS])
+                + [("star", t, t) for t in [*self.DIMENSIONS, "fact_transactions"]]
+                + [("summary", t, t) for t in self.SUMMARIES] + [("mart", t, t) for t in self.MARTS])
 
     @property
     def quarantine(self) -> DataFrame:
@@ -178,15 +197,14 @@ class Warehouse:
                 written = finished[full]
             else:
                 with passing(self.spark):
-                    made = work.raw(table) if layer == "raw" else getattr(work, name)
-                    written = store.write(full, made() if callable(made) else made, job)
+                    written = store.write(full, work.rows_of(layer, table), job)
             parts += written
             work._given[name] = store.open(written)
             if name == "quarantine":
                 work._given["transactions"] = quality.split_quarantine(work.raw("transactions"))[0]
             elif name == "fact_transactions":
                 work._given["fact"] = work._given[name].drop("transaction_key")
-            if layer != "quality":
+            if layer in self.LAYERS:
                 counts.append((layer, table, written[0].rows))
         store.publish(parts, job)
         return counts

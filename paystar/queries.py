@@ -295,6 +295,15 @@ def category_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     return affinity.category_affinity(_w(spark, source_dir).transactions)
 
 
+def credit_utilisation(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _w(spark, source_dir)
+    return A.credit_utilisation(w.transactions, w.customer_cards())
+
+
+def revenue_restatement(spark: SparkSession, source_dir: str, close_days: int = 5) -> DataFrame:
+    return A.revenue_restatement(_w(spark, source_dir).raw("transactions"), close_days)
+
+
 # Quality and audit
 def layer_row_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.layer_row_audit(_w(spark, source_dir))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import os
 import uuid
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -113,17 +114,17 @@ class TableStore:
         self.written[path] = table
         return path
 
-    def publish(self, changed: list[Part], job: str = "", keep_buckets: bool = False) -> None:
-        """Make parts current, all at once. Other tables stay, and with ``keep_buckets`` a table's other buckets."""
-        tables = self.current()
-        for table in {p.table for p in changed}:
-            new = {p.bucket: p for p in changed if p.table == table}
-            old = {p.bucket: p for p in tables.get(table, [])} if keep_buckets else {}
-            tables[table] = list((old | new).values())
+    def publish(self, whole: list[Part], job: str = "", added: Iterable[Part] = ()) -> None:
+        """Make parts current, all at once: ``whole`` tables, and buckets ``added`` to a table or replaced in it."""
+        tables, added = self.current(), list(added)
+        tables.update({table: [p for p in whole if p.table == table] for table in {p.table for p in whole}})
+        for table in {p.table for p in added}:
+            buckets = {p.bucket: p for p in [*tables.get(table, []), *added] if p.table == table}
+            tables[table] = list(buckets.values())
         self._note(job, True, [p for parts in tables.values() for p in parts])
 
     def add(self, table: str, df: DataFrame) -> Part:
-        """Write further rows of a published table; publish them with ``keep_buckets``."""
+        """Write further rows of a published table; publish them as ``added``."""
         path, parts = self._folder(table), self.current()[table]
         df.write.parquet(path)
         return Part(table, path, self.spark.read.parquet(path).count(), max(p.bucket for p in parts) + 1, parts[0].buckets)

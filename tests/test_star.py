@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from builders import card, mcc, txn, user, write_extracts
+from builders import card, mcc, raw_frame, txn, user, write_extracts
 from settings import AS_OF
 from paystar import Warehouse
 from paystar.plans import analytics as A
@@ -223,8 +223,6 @@ def test_refund_takes_latest_sale_up_to_its_day(spark, tmp_dir):
 
 
 def test_card_ring_chain_resolves_whole(spark, tmp_dir):
-    import pytest
-
     from paystar.plans.risk import shared_card_rings
 
     # Made-up chain: card 10+i is used by customers i and i+1, so six customers
@@ -235,5 +233,13 @@ def test_card_ring_chain_resolves_whole(spark, tmp_dir):
     got = {r.client_id: (r.ring_id, r.ring_size, r.shared_cards)
            for r in shared_card_rings(w.transactions).collect()}
     assert got == {c: (1, 6, 5) for c in range(1, 7)}
-    with pytest.raises(RuntimeError):
-        shared_card_rings(w.transactions, max_iterations=1).collect()
+
+
+def test_restatement_splits_rows_at_month_close(spark):
+    # Made-up loads: one in time, one an instant too late, one re-sent, one without a load time.
+    close = dt.datetime(2020, 2, 6)
+    rows = [txn("1", loaded_at=close - dt.timedelta(seconds=1)), txn("2", loaded_at=close, amount="$-4.00"), txn("1", loaded_at=close),
+            txn("3", loaded_at=None), txn("4", date="2020-03-05 10:00:00", loaded_at=dt.datetime(2021, 1, 1)), txn("5", date=None), txn(None)]
+    got = [tuple(r) for r in A.revenue_restatement(raw_frame(spark, "transactions", rows)).collect()]
+    d = Decimal
+    assert got == [(2020, 1, 1, d("10.00"), 4, d("26.00"), d("16.00"), d("160.00")), (2020, 3, 0, d("0.00"), 1, d("10.00"), d("10.00"), None)]

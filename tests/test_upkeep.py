@@ -1,13 +1,16 @@
 """Stored warehouses survive failures, and later deliveries lead to what a full build gives."""
 
+import datetime as dt
 import glob
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from builders import card, mcc, raw_frame, txn, user, write_extracts
 from paystar import Warehouse
+from paystar.operators.stored import stored
 from paystar.plans import clean, incremental, marts
 from paystar.sources.store import TableStore
 from settings import AS_OF
@@ -56,6 +59,28 @@ def test_failed_build_keeps_old_tables_and_loads_add_once(spark, source, tmp_dir
     assert sorted(keys) == list(range(1, len(keys) + 1))
 
 
+def test_refreshed_marts_equal_a_full_build(spark, source, tmp_dir):
+    # Made-up later sales move merchant 1 to another city, repeat rows and add errors, days and a merchant.
+    more = [txn(str(100 + i), client=str(i % 5), card="12", merchant="1", city="Peoria", date=f"2021-03-{i % 9 + 1:02d} 10:00:00",
+                amount="$-5.00" if i % 3 else "$900.25", errors="Bad PIN" if i % 4 == 0 else None, loaded_at=dt.datetime(2021, 4, 1)) for i in range(40)]
+    more += [txn("150", merchant="77", client=None, mcc="9999", loaded_at=dt.datetime(2021, 4, 1))] * 2
+    everything = Warehouse(spark, source).raw("transactions").unionByName(raw_frame(spark, "transactions", more)).where("id != 'x1'")
+    early = F.col("loaded_at") < F.lit(dt.datetime(2020, 1, 2) + dt.timedelta(minutes=30))
+    target = os.path.join(tmp_dir, "grown")
+    Warehouse(spark, source, AS_OF, tables={"raw_transactions": everything.where(early)}).build(target)
+    store, full = TableStore(spark, target), Warehouse(spark, source, AS_OF, tables={"raw_transactions": everything})
+    full._given["fact"] = stored(full.fact, "fact")
+    rows = lambda df: Counter(map(repr, df.collect()))
+    before, wanted = ({m: rows(made(m)) for m in Warehouse.MARTS} for made in (lambda m: store.read(f"mart/{m}"), lambda m: full.rows_of("mart", m)))
+    for again in range(2):
+        incremental.incremental_fact_load(spark, target, everything.where(~early))
+        got = {r.mart_name: r[1:] for r in incremental.refresh_marts(spark, target).collect()}
+        if not again:
+            assert {m: rows(store.read(f"mart/{m}")) for m in wanted} == wanted
+        assert got == {m: (wanted[m].total(), (wanted[m] - before[m]).total(), (before[m] - wanted[m]).total()) for m in wanted}
+        before = wanted
+
+
 @pytest.mark.parametrize("cutoff", [0, 17, 100])
 def test_merged_deliveries_equal_a_full_clean(spark, tmp_dir, cutoff):
     users = raw_frame(spark, "users", [user(str(i % 9) if i % 7 else None, address=f"Street {i}", src_row=i) for i in range(30)])
