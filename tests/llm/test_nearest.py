@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from paystar.llm import nearest
 
 
@@ -19,7 +21,11 @@ def brute(rows, k):
     return sorted(out)
 
 
-def test_matches_brute_force(spark, rng, monkeypatch):
+@pytest.mark.parametrize("share", [0.0, 0.5, 1.0])
+def test_matches_brute_force(spark, rng, monkeypatch, share):
+    monkeypatch.setattr(nearest, "SHARE", share)
+    monkeypatch.setattr(nearest, "SHARED_QUERIES", 20)
+    monkeypatch.setattr(nearest, "SCORES", 2000)
     monkeypatch.setattr(nearest, "BLOCK_ROWS", 150)
     monkeypatch.setattr(nearest, "GROUP_QUERIES", 3)
     centres = [[rng.gauss(0, 1) for _ in range(6)] for _ in range(5)]
