@@ -4,7 +4,10 @@ import datetime as dt
 import re
 from decimal import Decimal
 
-from builders import raw_frame, txn
+import pyarrow as pa
+
+from builders import card, mcc, raw_frame, txn, user
+from paystar.plans import quality
 from paystar.plans.analytics import weekday_revenue
 from paystar.plans.approx import approx_amount_quantiles_by_category, stratified_sample_by_month
 from paystar.plans.clean import clean_transactions
@@ -71,3 +74,19 @@ def test_anomaly_scores_send_each_transaction_once(spark, capsys):
     assert got == {1: (0.5, 0.5, 1.0), 2: (0.5, 0.75, 1.25), 3: (0.75, 0.5, 1.25), 4: (0, 0, 0), 5: (0, 0.75, 0.75), 6: (0, 0, 0)}
     sent = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
     assert sum("card_id#" in columns for columns in sent) == 1
+
+
+def test_null_profile_counts_values_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_VALUES", 5)
+    raws = {"transactions": raw_frame(spark, "transactions", [txn("1", errors=" "), txn("2", errors="N/a "), txn("2", errors=None), txn("3", errors="x")]),
+            "users": raw_frame(spark, "users", [user("1")]), "cards": raw_frame(spark, "cards", [card("1", "1", "4")]), "mcc": raw_frame(spark, "mcc", [mcc("1")])}
+    got = {(r.table_name, r.column_name): tuple(r)[2:] for r in quality.null_profile(raws).collect()}
+    assert len(got) == sum(len(df.columns) for df in raws.values())
+    assert got["txn_extract", "id"] == (4, 0, 0, 0, 3)
+    assert got["txn_extract", "errors"] == (4, 1, 1, 1, 3)
+
+    monkeypatch.setattr(quality, "COUNTED_ROWS", 4)
+    read = []
+    batches = (read.append(i) or pa.RecordBatch.from_pydict({"a": ["x", None]}) for i in range(10))
+    first = next(quality.count_values(batches))
+    assert len(read) == 2 and sorted(first["n"].to_pylist()) == [2, 2]
