@@ -90,3 +90,12 @@ def test_null_profile_counts_values_in_bounded_tasks(spark, monkeypatch):
     batches = (read.append(i) or pa.RecordBatch.from_pydict({"a": ["x", None]}) for i in range(10))
     first = next(quality.count_values(batches))
     assert len(read) == 2 and sorted(first["n"].to_pylist()) == [2, 2]
+
+
+def test_contents_are_compared_only_for_repeated_ids(spark, capsys):
+    rows = [txn("1"), txn("2"), txn("02"), txn("3"), txn("3"), txn(None), txn(None)]
+    found = quality.duplicate_transaction_ids(raw_frame(spark, "transactions", rows))
+    assert [(r.id, r.occurrences, r.distinct_contents, r.same_content, r.files) for r in found.collect()] == [(2, 2, 2, False, 1), (3, 2, 1, True, 1)]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert -1 < plan.index("Expand") < plan.index("Join")
