@@ -4,9 +4,11 @@ import csv
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
-from paystar.sources.csv_records import csv_records
+from paystar.sources import csv_records as module
+from paystar.sources.csv_records import csv_records, number_lines
 
 
 def write(path, rows, header=("a", "b\nc", "d"), end="\n"):
@@ -52,3 +54,20 @@ def test_damaged_files_fail(spark, tmp_dir, text):
         f.write(text)
     with pytest.raises(Exception, match="fields|unclosed"):
         csv_records(spark, path, 3).collect()
+
+
+def test_lines_are_numbered_where_they_are_read(spark, tmp_dir, monkeypatch, capsys):
+    path, real = os.path.join(tmp_dir, "rows.csv"), module.stored
+    write(path, [("1", "a\nb", None)] * 3)
+    monkeypatch.setattr(module, "stored", lambda df, *a, **kw: df.explain() or real(df, *a, **kw))
+    assert read(spark, path) == [(i, ("1", "a\nb", None)) for i in (1, 2, 3)]
+    plan = capsys.readouterr().out
+    assert "Scan text" in plan and "Exchange" not in plan
+
+
+def test_numbers_start_anew_in_each_part_and_go_on_between_batches():
+    def batch(*rows):
+        return pa.RecordBatch.from_pylist([dict(zip(("file", "block", "quotes"), r)) for r in rows])
+    batches = [batch(("a", 0, 1), ("a", 0, 0)), batch(("a", 0, 1), ("a", 0, 2), ("a", 9, 0), ("b", 9, 1)), batch(("b", 9, 0))]
+    got = [(r["begun"], r["within"], r["outside"]) for b in number_lines(batches) for r in b.to_pylist()]
+    assert got == [(1, 0, True), (1, 1, False), (1, 2, False), (2, 2, True), (1, 0, True), (1, 0, True), (1, 1, False)]
