@@ -85,10 +85,9 @@ def test_null_profile_counts_values_in_bounded_tasks(spark, monkeypatch):
     assert got["txn_extract", "id"] == (4, 0, 0, 0, 3)
     assert got["txn_extract", "errors"] == (4, 1, 1, 1, 3)
 
-    monkeypatch.setattr(quality, "COUNTED_ROWS", 4)
     read = []
     batches = (read.append(i) or pa.RecordBatch.from_pydict({"a": ["x", None]}) for i in range(10))
-    first = next(quality.count_values(batches))
+    first = next(quality.value_counts(4)(batches))
     assert len(read) == 2 and sorted(first["n"].to_pylist()) == [2, 2]
 
 
