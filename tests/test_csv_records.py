@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from paystar.sources import csv_records as module
-from paystar.sources.csv_records import csv_records, number_lines
+from paystar.sources.csv_records import csv_records, line_numbers
 
 
 def write(path, rows, header=("a", "b\nc", "d"), end="\n"):
@@ -69,5 +69,5 @@ def test_numbers_start_anew_in_each_part_and_go_on_between_batches():
     def batch(*rows):
         return pa.RecordBatch.from_pylist([dict(zip(("file", "block", "quotes"), r)) for r in rows])
     batches = [batch(("a", 0, 1), ("a", 0, 0)), batch(("a", 0, 1), ("a", 0, 2), ("a", 9, 0), ("b", 9, 1)), batch(("b", 9, 0))]
-    got = [(r["begun"], r["within"], r["outside"]) for b in number_lines(batches) for r in b.to_pylist()]
+    got = [(r["begun"], r["within"], r["outside"]) for b in line_numbers()(batches) for r in b.to_pylist()]
     assert got == [(1, 0, True), (1, 1, False), (1, 2, False), (2, 2, True), (1, 0, True), (1, 0, True), (1, 1, False)]
